@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muletrace.operators import ledger, timeline
-from muletrace.sources.sinks import new_work_path, write_account_buckets, write_parquet
-from muletrace.sources.tables import read_table
+from muletrace.operators import detection, ledger, timeline
+from muletrace.sources.sinks import new_work_path, stage, write_account_buckets, write_csv, write_parquet
+from muletrace.sources.tables import normalise_prediction_columns, read_table
 
 
 # ---------------------------------------------------------------- inputs
@@ -111,3 +111,83 @@ def monthly_account_rollup(spark: SparkSession, base: str) -> DataFrame:
         )
         .orderBy("year_month")
     )
+
+
+# ---------------------------------------------------------------- detection
+
+
+def predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The upstream scores, validated: headers normalised, NaN and junk scores as null."""
+    return normalise_prediction_columns(read_table(spark, base, "mule_scores"))
+
+
+def read_predictions(spark: SparkSession, base: str) -> DataFrame:
+    return predictions(spark, base)
+
+
+def mule_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Timeline rows of predicted mules, written once to the shared folder and read back.
+
+    Detection reads these rows several times (feature maxima, baselines,
+    windows); storing them cuts the lineage back to the ledger.
+    """
+    rows = detection.flagged_timeline(timeline_df(spark, base), predictions(spark, base))
+    return stage(rows, "mule_timeline", new_work_path(spark, "mule_timeline"))
+
+
+def _windows(spark: SparkSession, base: str, preset) -> DataFrame:
+    return detection.suspicious_windows(mule_timeline(spark, base), predictions(spark, base), preset)
+
+
+def month_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    return detection.month_anomaly_scores(mule_timeline(spark, base), predictions(spark, base))
+
+
+def suspicious_windows_robust(spark: SparkSession, base: str) -> DataFrame:
+    """Default detection: robust month z-scores; writes the windows CSV and returns the rows."""
+    out = _windows(spark, base, detection.ROBUST)
+    write_csv(out, new_work_path(spark, "suspicious_windows_robust"))
+    return out
+
+
+def suspicious_windows_zscore(spark: SparkSession, base: str) -> DataFrame:
+    out = _windows(spark, base, detection.ZSCORE)
+    write_csv(out, new_work_path(spark, "suspicious_windows_zscore"))
+    return out
+
+
+def suspicious_windows_basic(spark: SparkSession, base: str) -> DataFrame:
+    out = detection.suspicious_windows_basic(mule_timeline(spark, base), predictions(spark, base))
+    write_csv(out, new_work_path(spark, "suspicious_windows_basic"))
+    return out
+
+
+def window_summary(spark: SparkSession, base: str) -> DataFrame:
+    return detection.window_summary(_windows(spark, base, detection.ROBUST))
+
+
+def top_suspects(spark: SparkSession, base: str) -> DataFrame:
+    return detection.top_suspects(_windows(spark, base, detection.ROBUST))
+
+
+def explain_accounts(spark: SparkSession, base: str, accounts: DataFrame | None = None) -> DataFrame:
+    preds = predictions(spark, base)
+    chosen = accounts if accounts is not None else detection.mule_accounts(preds)
+    return detection.explain_accounts(timeline_df(spark, base), chosen)
+
+
+def mules_without_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return detection.missing_from_timeline(predictions(spark, base), clean(spark, base))
+
+
+def build_submission(spark: SparkSession, base: str) -> DataFrame:
+    """Submission rows for the scoring list; written as CSV after checking the row count."""
+    scoring = read_table(spark, base, "scoring_accounts")
+    out = detection.build_submission(scoring, predictions(spark, base), _windows(spark, base, detection.ROBUST))
+    path = new_work_path(spark, "submission")
+    write_csv(out, path)
+    written = spark.read.option("header", "true").csv(path).count()
+    expected = scoring.count()
+    if written != expected:
+        raise RuntimeError(f"submission has {written} rows but the scoring list has {expected}")
+    return out
