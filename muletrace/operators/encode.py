@@ -154,3 +154,29 @@ def align_columns(df: DataFrame, columns: list[str], keep: tuple[str, ...] = ())
     """Order columns as in training; add missing ones as 0 and drop extras."""
     have = set(df.columns)
     return df.select(*keep, *[F.col(c) if c in have else F.lit(0).alias(c) for c in columns])
+
+
+def learned_category_codes(df: DataFrame, train_ids: DataFrame, cols: list[str], unknown: str = "Unknown") -> DataFrame:
+    """Ordinal codes learned from the rows of ``train_ids`` and applied to every row.
+
+    Nulls become ``unknown`` first.  Each column's distinct training values,
+    sorted by code point (Spark compares strings by UTF-8 bytes, which is
+    code-point order), get 0, 1, 2, ...; values never seen in training get -1.
+    The vocabulary is one small table of (column, value, code) built with a
+    grouped distinct, so no value list passes through the driver.
+    """
+    filled = df.select(ACCT, *[F.coalesce(F.col(c).cast("string"), F.lit(unknown)).alias(c) for c in cols])
+    train = filled.join(train_ids.select(ACCT), ACCT, "left_semi")
+    stacked = train.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("p")
+    ).select("p.*").distinct()
+    from pyspark.sql import Window
+
+    vocab = stacked.withColumn(
+        "code", (F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1).cast("int")
+    )
+    out = filled
+    for c in cols:
+        v = vocab.filter(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
+        out = out.join(v, c, "left")
+    return out.select(ACCT, *[F.coalesce(F.col(f"{c}_code"), F.lit(-1)).cast("int").alias(f"{c}_code") for c in cols])

@@ -414,3 +414,19 @@ def lifetime_features(v: DataFrame, ve: DataFrame) -> DataFrame:
     for block in EXTENSION_BLOCKS:
         out = out.join(block(ve), ACCT, "left")
     return out
+
+
+def approx_medians(v: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Approximate median amount and median gap per account.
+
+    ``percentile_approx`` keeps a bounded quantile sketch per account and
+    merges partial sketches across tasks, so an account holding a large share
+    of the ledger never has all its values in one buffer.  With ``accuracy``
+    1000 the returned element's rank is within 0.1% of the row count of the
+    exact median rank.
+    """
+    amounts = v.groupBy(ACCT).agg(F.percentile_approx("amount", 0.5, accuracy).alias("median_transaction_amount"))
+    gaps = transaction_gaps(v).groupBy(ACCT).agg(
+        F.percentile_approx("gap_seconds", 0.5, accuracy).alias("median_time_between_txn_sec")
+    )
+    return amounts.join(gaps, ACCT, "left")
