@@ -92,8 +92,10 @@ def read_batches(
     """
     if not _matches(path):
         raise MissingInputError(f"no input matches {path!r}")
-    reader = spark.read.option("mergeSchema", str(merge_schema).lower())
     local = path[len("file:") :] if path.startswith("file:") else path
+    # Merging footers is a job of its own; a single file has only one schema.
+    many = os.path.isdir(local) or any(ch in local for ch in "*?[") or "://" in path
+    reader = spark.read.option("mergeSchema", str(merge_schema and many).lower())
     if os.path.isdir(local):
         reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
     df = reader.parquet(path)
