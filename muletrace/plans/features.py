@@ -177,3 +177,24 @@ def category_codes(spark: SparkSession, base: str) -> DataFrame:
     accounts = read_table(spark, base, "bank_accounts", [ACCT, *cols])
     labels = read_table(spark, base, "mule_labels", [ACCT])
     return encode.learned_category_codes(accounts, labels.select(ACCT).distinct(), cols)
+
+
+def approx_counterparty_counts(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct counterparties per account-month (clean ledger) and per account ('ALL').
+
+    HyperLogLog++ sketches keep a fixed-size state per group and merge
+    partial sketches across tasks, so a collection account with millions of
+    counterparties costs the same memory as any other account.  ``rsd`` 0.02
+    keeps almost every estimate within 5%; a group without counterparties
+    estimates exactly 0.
+    """
+    details = read_table(spark, base, "txn_details", list(ledger.DETAIL_COLUMNS))
+    tx = read_table(spark, base, "bank_txns", list(ledger.LEDGER_COLUMNS))
+    clean = ledger.clean_ledger(tx, details)
+    monthly = clean.groupBy(ACCT, "year_month").agg(
+        F.approx_count_distinct("counterparty_id", rsd).cast("long").alias("approx_unique_cp")
+    )
+    overall = valid(spark, base).groupBy(ACCT).agg(
+        F.approx_count_distinct("counterparty_id", rsd).cast("long").alias("approx_unique_cp")
+    ).select(ACCT, F.lit("ALL").alias("year_month"), "approx_unique_cp")
+    return monthly.unionByName(overall)
