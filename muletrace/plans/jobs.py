@@ -39,15 +39,33 @@ def valid_enriched(spark: SparkSession, base: str) -> DataFrame:
     return ledger.valid_enriched_ledger(txns(spark, base), details(spark, base))
 
 
+def clean_staged(spark: SparkSession, base: str) -> DataFrame:
+    """The clean ledger written once to the shared folder and read back.
+
+    The timeline's parts (grouped measures, distinct counts, day measures)
+    each prune different columns, so Spark cannot reuse one exchange for
+    them; without this step the ledger-extension join, the widest shuffle of
+    the pipeline, would run once per part.  Writing the joined rows once also
+    cuts the lineage back to the raw batches.
+    """
+    return stage(clean(spark, base), "clean_ledger_rows", new_work_path(spark, "clean_ledger_rows"))
+
+
 def timeline_df(spark: SparkSession, base: str, sort: bool = False) -> DataFrame:
-    return timeline.monthly_timeline(clean(spark, base), sort=sort)
+    return timeline.monthly_timeline(clean_staged(spark, base), sort=sort)
 
 
 # ---------------------------------------------------------------- ledger and timeline
 
 
-def ledger_clean_bucketed(spark: SparkSession, base: str, buckets: int = 64) -> DataFrame:
-    """Clean every ledger row and store the result bucketed and sorted by account."""
+def ledger_clean_bucketed(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
+    """Clean every ledger row and store the result bucketed and sorted by account.
+
+    The bucket count defaults to the session's shuffle partitions, which a
+    cluster sizes to its data, so buckets stay near the target file size.
+    """
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = new_work_path(spark, "clean_ledger")
     return write_account_buckets(clean(spark, base), "clean_ledger", out, buckets)
 
@@ -61,7 +79,7 @@ def monthly_timeline(spark: SparkSession, base: str) -> DataFrame:
 
 def _block(columns: tuple[str, ...]):
     def job(spark: SparkSession, base: str) -> DataFrame:
-        return timeline.timeline_block(clean(spark, base), columns)
+        return timeline.timeline_block(clean_staged(spark, base), columns)
 
     return job
 
@@ -82,19 +100,19 @@ def passthrough_account_months(spark: SparkSession, base: str) -> DataFrame:
     """Account-months ranked by how much incoming money leaves again."""
     cols = ("monthly_txn_count", "monthly_total_amount", "monthly_credit", "monthly_debit", "monthly_net_flow",
             "monthly_passthrough_ratio")
-    return timeline.timeline_block(clean(spark, base), cols).orderBy(
+    return timeline.timeline_block(clean_staged(spark, base), cols).orderBy(
         F.desc("monthly_passthrough_ratio"), F.desc("monthly_total_amount"), "account_id", "year_month"
     )
 
 
 def balance_exceptions(spark: SparkSession, base: str) -> DataFrame:
-    return timeline.balance_exceptions(clean(spark, base))
+    return timeline.balance_exceptions(clean_staged(spark, base))
 
 
 def monthly_account_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Portfolio activity per month, from the monthly timeline."""
     tl = timeline.timeline_block(
-        clean(spark, base),
+        clean_staged(spark, base),
         ("monthly_txn_count", "monthly_total_amount", "monthly_structuring_count", "monthly_night_txn_count",
          "monthly_passthrough_ratio", "monthly_credit", "monthly_debit"),
     )
