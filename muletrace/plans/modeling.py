@@ -101,7 +101,7 @@ def train_mule_classifier(spark: SparkSession, base: str, preset: BoostingPreset
     table = _labelled_with_split(spark, base, model_table_recipe_a(spark, base))
     cols = _feature_list(table)
     rows = model.assembler(cols).transform(table)
-    train = model.with_balanced_weight(rows.filter(F.col("split") == "train")).cache()
+    train = model.sized_for_training(model.with_balanced_weight(rows.filter(F.col("split") == "train")))
     fitted = model.gbt(preset).fit(train)
     path = model.save(fitted, _model_dir(spark, base, "mule_gbt"))
     _save_columns(spark, path, cols)
@@ -129,7 +129,7 @@ def random_forest_classifier(spark: SparkSession, base: str, preset: ForestPrese
     table = _labelled_with_split(spark, base, model_table_recipe_a(spark, base))
     cols = _feature_list(table)
     rows = model.assembler(cols).transform(table)
-    train = model.with_balanced_weight(rows.filter(F.col("split") == "train")).cache()
+    train = model.sized_for_training(model.with_balanced_weight(rows.filter(F.col("split") == "train")))
     fitted = model.forest(preset).fit(train)
     path = model.save(fitted, _model_dir(spark, base, "mule_forest"))
     test = model.scored(RandomForestClassificationModel.load(path), rows.filter(F.col("split") == "test"))
@@ -168,8 +168,8 @@ def early_stopped_boosting(spark: SparkSession, base: str, preset: BoostingPrese
     train_part = table.filter(F.col("split") == "train").drop("split")
     inner = split.stratified_split(train_part.select(ACCT, LABEL), 0.2, preset.seed + 1).select(ACCT, "split")
     rows = model.assembler(cols).transform(train_part.join(inner, ACCT))
-    fit = model.with_balanced_weight(rows.filter(F.col("split") == "train")).cache()
-    valid = model.with_balanced_weight(rows.filter(F.col("split") == "test")).cache()
+    fit = model.sized_for_training(model.with_balanced_weight(rows.filter(F.col("split") == "train")))
+    valid = model.sized_for_training(model.with_balanced_weight(rows.filter(F.col("split") == "test")))
     full = model.gbt(preset).fit(fit)
     losses = [x / 2.0 for x in full.evaluateEachIteration(valid)]
     best = min(range(len(losses)), key=lambda i: (losses[i], i)) + 1
@@ -189,7 +189,7 @@ def train_prepared_model(spark: SparkSession, base: str, preset: BoostingPreset
     cats = preparation.categorical_columns(table, ("split",))
     nums = [c for c in preparation.numeric_columns(table, ("split",))]
     table = model.fill_unknown(table, cats).withColumns({c: F.col(c).cast("double") for c in nums})
-    train = model.with_ratio_weight(table.filter(F.col("split") == "train")).cache()
+    train = model.sized_for_training(model.with_ratio_weight(table.filter(F.col("split") == "train")))
     pipe = model.prepared_pipeline(nums, cats, preset, rounds, learning_rate).fit(train)
     path = model.save(pipe, _model_dir(spark, base, "mule_pipeline"))
     reloaded = model.load_pipeline(path)
