@@ -108,3 +108,68 @@ SELECT s.account_id, s.is_mule,
             WHEN s.is_mule >= 0.5 THEN 'low'
             ELSE 'not_mule' END AS confidence
 FROM s LEFT JOIN w ON s.account_id = w.account_id"""
+
+# The cleaning steps of the timeline statement (parsed, clean and flagged rows), reused below.
+_CLEAN_ROWS = MONTHLY_TIMELINE.split("), ordered AS (")[0] + ")"
+
+BALANCE_EXCEPTIONS = f"""
+{_CLEAN_ROWS},
+o AS (SELECT transaction_id, account_id, ts, year_month, balance_after,
+             lag(balance_after) OVER (PARTITION BY account_id ORDER BY ts, transaction_id) AS prev_balance,
+             CASE WHEN is_credit THEN amount ELSE -amount END AS signed_amount
+      FROM flagged)
+SELECT transaction_id, account_id, ts, year_month, balance_after, prev_balance, signed_amount,
+       balance_after - prev_balance - signed_amount AS difference
+FROM o WHERE balance_after IS NOT NULL AND prev_balance IS NOT NULL
+  AND abs(balance_after - prev_balance - signed_amount) > 1.0"""
+
+WINDOW_SUMMARY = f"""
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE is_mule >= 0.5) AS mule_rows,
+       count(suspicious_start) AS windows_found,
+       count(*) FILTER (WHERE confidence = 'high') AS high, count(*) FILTER (WHERE confidence = 'medium') AS medium,
+       count(*) FILTER (WHERE confidence = 'low') AS low,
+       count(*) FILTER (WHERE confidence = 'no_anomaly_found') AS no_anomaly_found,
+       count(*) FILTER (WHERE confidence = 'no_timeline_data') AS no_timeline_data,
+       count(*) FILTER (WHERE confidence = 'not_mule') AS not_mule
+FROM ({SUSPICIOUS_WINDOWS_ROBUST}) AS w"""
+
+TOP_SUSPECTS = f"""
+SELECT * FROM ({SUSPICIOUS_WINDOWS_ROBUST}) AS w WHERE suspicious_start IS NOT NULL
+ORDER BY is_mule DESC NULLS LAST, peak_zscore DESC NULLS LAST, account_id, suspicious_start LIMIT 15"""
+
+BUILD_SUBMISSION = f"""
+WITH w AS ({SUSPICIOUS_WINDOWS_ROBUST}),
+s AS (SELECT account_id, max(is_mule) AS is_mule FROM w WHERE is_mule IS NOT NULL GROUP BY account_id),
+d AS (SELECT account_id, is_mule, min(suspicious_start) AS a, max(suspicious_end) AS b FROM w
+      WHERE suspicious_start IS NOT NULL GROUP BY account_id, is_mule)
+SELECT c.account_id, s.is_mule, CASE WHEN s.is_mule >= 0.5 THEN d.a END AS suspicious_start,
+       CASE WHEN s.is_mule >= 0.5 THEN d.b END AS suspicious_end
+FROM scoring_accounts c LEFT JOIN s ON c.account_id = s.account_id
+LEFT JOIN d ON d.account_id = c.account_id AND d.is_mule = s.is_mule"""
+
+SUSPICIOUS_WINDOWS_ZSCORE = MONTH_ANOMALY_SCORES.split("st AS (SELECT account_id, median")[0] + f"""
+st AS (SELECT account_id, avg(fraud_score) AS mu, stddev_samp(fraud_score) AS sd FROM b WHERE is_baseline GROUP BY account_id),
+z AS (SELECT b.*, round_even((b.fraud_score - st.mu) /
+             CASE WHEN st.sd IS NULL OR st.sd < 1e-9 THEN 1e-9 ELSE st.sd END, 4) AS zscore
+      FROM b JOIN st USING (account_id)),
+tl2 AS (SELECT account_id, year_month, month_first_txn, month_last_txn FROM tl),
+j AS (SELECT z.*, COALESCE(tl2.month_first_txn, CAST(z.year_month || '-01' AS TIMESTAMP)) AS fst,
+             COALESCE(tl2.month_last_txn, CAST(last_day(CAST(z.year_month || '-01' AS DATE)) AS TIMESTAMP)) AS lst,
+             z.zscore >= 2 AS flag
+      FROM z JOIN tl2 USING (account_id, year_month)),
+w AS (SELECT account_id, min(fst) FILTER (WHERE flag) AS s, max(lst) FILTER (WHERE flag) AS e,
+             count(*) FILTER (WHERE flag) AS k, max(zscore) AS p FROM j GROUP BY account_id),
+ms AS (SELECT account_id, CAST(is_mule AS DOUBLE) AS is_mule FROM mule_scores
+       WHERE is_mule IS NOT NULL AND NOT (isnan(CAST(is_mule AS DOUBLE)) OR NOT (isfinite(CAST(is_mule AS DOUBLE)) OR isinf(CAST(is_mule AS DOUBLE)))))
+SELECT ms.account_id, ms.is_mule,
+       CASE WHEN ms.is_mule >= 0.5 THEN w.s END AS suspicious_start,
+       CASE WHEN ms.is_mule >= 0.5 THEN w.e END AS suspicious_end,
+       CASE WHEN ms.is_mule >= 0.5 THEN w.k ELSE 0 END AS suspicious_months,
+       CASE WHEN ms.is_mule >= 0.5 THEN round_even(w.p, 3) END AS peak_zscore,
+       CASE WHEN ms.is_mule < 0.5 THEN 'not_mule'
+            WHEN w.k = 0 THEN 'no_anomaly_found'
+            WHEN w.k >= 3 AND w.p >= 5 THEN 'high'
+            WHEN w.k >= 2 OR w.p >= 3 THEN 'medium'
+            ELSE 'low' END AS confidence
+FROM ms LEFT JOIN w ON ms.account_id = w.account_id
+WHERE ms.is_mule < 0.5 OR w.account_id IS NOT NULL"""
