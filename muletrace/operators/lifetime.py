@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from muletrace.functions.columns import epoch_seconds, haversine_km, ratio
+from muletrace.functions.medians import exact_median
 
 ACCT = "account_id"
 
@@ -113,15 +114,16 @@ def category_diversity(v: DataFrame) -> DataFrame:
 
 
 def amount_stats(v: DataFrame) -> DataFrame:
+    """Sum, mean, extremes and population deviation in one aggregate; the exact median by rank slice."""
     a = F.col("amount")
-    return v.groupBy(ACCT).agg(
+    g = v.groupBy(ACCT).agg(
         F.sum(a).alias("total_transaction_amount"),
         F.avg(a).alias("avg_transaction_amount"),
         F.max(a).alias("max_transaction_amount"),
         F.min(a).alias("min_transaction_amount"),
         F.stddev_pop(a).alias("std_transaction_amount"),
-        F.median(a).alias("median_transaction_amount"),
     )
+    return g.join(exact_median(v, [ACCT], "amount", "median_transaction_amount"), ACCT, "left")
 
 
 def credit_debit_stats(v: DataFrame) -> DataFrame:
@@ -176,7 +178,7 @@ def interarrival_stats(v: DataFrame) -> DataFrame:
     mean = span.select(
         ACCT, F.when(F.col("_n") > 1, F.col("_span") / F.lit(1e6) / (F.col("_n") - 1)).alias("avg_time_between_txn_sec")
     )
-    med = transaction_gaps(v).groupBy(ACCT).agg(F.median("gap_seconds").alias("median_time_between_txn_sec"))
+    med = exact_median(transaction_gaps(v), [ACCT], "gap_seconds", "median_time_between_txn_sec")
     return mean.join(med, ACCT, "left")
 
 

@@ -92,3 +92,26 @@ def test_read_predictions_requires_columns(spark, tmp_path):
         fh.write(" Account_ID , IS_MULE \nA1,0.4\nA2,abc\nA3,NaN\n")
     rows = {r["account_id"]: r["is_mule"] for r in read_predictions(spark, path).collect()}
     assert rows == {"A1": 0.4, "A2": None, "A3": None}
+
+
+def test_exact_median_matches_brute_force(spark):
+    import random
+    import statistics
+
+    from muletrace.functions.medians import exact_median, exact_median_all
+
+    rnd = random.Random(3)
+    # Made-up groups: one hot group with most rows, a null key, ties, and tiny groups.
+    rows = [("hot", float(rnd.randint(0, 5000))) for _ in range(40000)]
+    rows += [(None, float(v)) for v in (5, 1, 3, 3)]
+    rows += [("one", 7.0), ("two", 1.0), ("two", 4.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r["k"]: r["m"] for r in exact_median(df, ["k"], "x", "m", accuracy=1000).collect()}
+    groups = {}
+    for k, x in rows:
+        if x is not None:
+            groups.setdefault(k, []).append(x)
+    assert got == {k: statistics.median(v) for k, v in groups.items()}
+    everything = [x for _, x in rows if x is not None]
+    assert exact_median_all(df, "x", "m").first()["m"] == statistics.median(everything)
+    assert exact_median_all(df.filter("x is null"), "x", "m").first()["m"] is None
