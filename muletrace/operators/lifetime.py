@@ -152,12 +152,12 @@ def credit_debit_stats(v: DataFrame) -> DataFrame:
 def transaction_gaps(v: DataFrame) -> DataFrame:
     """Seconds from each row's predecessor in its account (by time, then id); one row per gap.
 
-    The account's rows are ordered per (account, day) and each day's first
-    row is matched to the previous active day's last time on the small
-    per-day table, so no task has to order one whole account.
+    The account's rows are ordered per (account, clock hour) and each hour's
+    first row is matched to the previous active hour's last time on the small
+    per-hour table, so no task has to order one whole account.
     """
     w = Window.partitionBy(ACCT, "_day").orderBy("ts", "transaction_id")
-    rows = v.select(ACCT, "ts", "transaction_id", F.to_date("ts").alias("_day"))
+    rows = v.select(ACCT, "ts", "transaction_id", F.date_trunc("hour", "ts").alias("_day"))
     inner = rows.withColumn("_prev", F.lag("ts").over(w)).filter(F.col("_prev").isNotNull()).select(
         ACCT, F.expr("timestampdiff(MICROSECOND, _prev, ts)").alias("_us")
     )

@@ -9,13 +9,13 @@ Plan shape (all from the clean ledger):
   levels, first on (account, month, value) and then on (account, month), so a
   collection account with millions of counterparties never builds one huge
   set in one task.
-* ``day_rows``: the "previous transaction" measures (balance reconciliation
+* ``slot_rows``: the "previous transaction" measures (balance reconciliation
   and IP changes) need the account's rows in time order.  Ordering a whole
   account in one task would put a collection account holding a large share
-  of the ledger into a single task, so rows are windowed per (account, day)
-  instead and each day's first row is compared with the previous active
-  day's last row on a small per-day table.  The same per-day table gives the
-  busiest-day peaks.
+  of the ledger into a single task, so rows are windowed per (account, clock
+  hour) instead and each hour's first row is compared with the previous
+  active hour's last row on a small per-hour table.  Summing that table by
+  day gives the busiest-day peaks.
 
 The three parts are joined on (account_id, year_month).
 """
@@ -180,15 +180,19 @@ def distinct_measures(clean: DataFrame) -> DataFrame:
     )
 
 
+SLOT = "_slot"
+
+
 def windowed_rows(clean: DataFrame) -> DataFrame:
-    """Clean rows with the previous row's balance and IP inside the same (account, day).
+    """Clean rows with the previous row's balance and IP inside the same (account, clock hour).
 
     All timeline parts start from this one frame, so the row shuffle on
-    (account_id, txn_date) happens once and is reused by every part.
+    (account_id, hour) happens once and is reused by every part.
     """
     if "prev_balance" in clean.columns:
         return clean
-    w = Window.partitionBy("account_id", "txn_date").orderBy("ts", "transaction_id")
+    clean = clean.withColumn(SLOT, F.date_trunc("hour", "ts"))
+    w = Window.partitionBy("account_id", SLOT).orderBy("ts", "transaction_id")
     return clean.withColumns(
         {
             "signed_amount": _signed_amount(),
@@ -206,19 +210,21 @@ def _ip_change(ip: F.Column, prev: F.Column) -> F.Column:
     return ip.isNotNull() & prev.isNotNull() & (ip != prev)
 
 
-def day_rows(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame:
-    """Per (account, day): row count, absolute amount, and previous-row comparisons.
+def slot_rows(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame:
+    """Per (account, hour): row count, absolute amount, and previous-row comparisons.
 
-    Comparisons inside a day use the day window; each day's first row is then
-    compared with the previous active day's last row over the account's days.
+    Comparisons inside an hour use the hour window; each hour's first row is
+    then compared with the previous active hour's last row over the account's
+    hours (at most one row per clock hour of the account's history).
     """
     rows = windowed_rows(clean)
     order = F.struct("ts", "transaction_id")
     first = F.min_by(F.struct("balance_after", "signed_amount", "ip_address"), order)
     last = F.max_by(F.struct("balance_after", "ip_address"), order)
     tol = rules.balance_tolerance
-    days = rows.groupBy("account_id", "txn_date").agg(
+    days = rows.groupBy("account_id", SLOT).agg(
         F.first("year_month").alias("year_month"),
+        F.first("txn_date").alias("txn_date"),
         F.count(F.lit(1)).alias("day_txn_count"),
         F.sum(F.abs("amount")).alias("day_amount"),
         F.count_if(_mismatch(F.col("balance_after"), F.col("prev_balance"), F.col("signed_amount"), tol))
@@ -227,7 +233,7 @@ def day_rows(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame:
         first.alias("first_row"),
         last.alias("last_row"),
     )
-    w = Window.partitionBy("account_id").orderBy("txn_date")
+    w = Window.partitionBy("account_id").orderBy(SLOT)
     prev_last = F.lag("last_row").over(w)
     return days.withColumn("_prev_last", prev_last).select(
         "account_id",
@@ -253,11 +259,17 @@ def day_rows(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame:
 
 def day_measures(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame:
     """Busiest-day peaks, balance mismatches and IP changes per (account, month)."""
-    return day_rows(clean, rules).groupBy(*KEY).agg(
-        F.max("day_txn_count").alias("monthly_max_daily_txn_count"),
-        F.max("day_amount").alias("monthly_max_daily_amount"),
-        F.sum("day_mismatch").alias("balance_mismatch_count"),
-        F.sum("day_ip_change").alias("ip_change_count"),
+    days = slot_rows(clean, rules).groupBy(*KEY, "txn_date").agg(
+        F.sum("day_txn_count").alias("n"),
+        F.sum("day_amount").alias("a"),
+        F.sum("day_mismatch").alias("m"),
+        F.sum("day_ip_change").alias("i"),
+    )
+    return days.groupBy(*KEY).agg(
+        F.max("n").alias("monthly_max_daily_txn_count"),
+        F.max("a").alias("monthly_max_daily_amount"),
+        F.sum("m").alias("balance_mismatch_count"),
+        F.sum("i").alias("ip_change_count"),
     )
 
 
@@ -297,23 +309,23 @@ def timeline_block(clean: DataFrame, columns: tuple[str, ...], rules: LedgerRule
 def balance_exceptions(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame:
     """Clean rows whose balance misses the previous balance plus the signed amount.
 
-    Uses the same per-day window and day-boundary step as the timeline, so
+    Uses the same per-hour window and hour-boundary step as the timeline, so
     the rows per account-month add up to ``balance_mismatch_count``.
     """
     rows = windowed_rows(clean)
     order = F.struct("ts", "transaction_id")
-    day_last = rows.groupBy("account_id", "txn_date").agg(
+    slot_last = rows.groupBy("account_id", SLOT).agg(
         F.max_by(F.col("balance_after"), order).alias("last_balance")
     )
-    w = Window.partitionBy("account_id").orderBy("txn_date")
-    carried = day_last.select(
-        "account_id", "txn_date", F.lag("last_balance").over(w).alias("carried_balance")
+    w = Window.partitionBy("account_id").orderBy(SLOT)
+    carried = slot_last.select(
+        "account_id", SLOT, F.lag("last_balance").over(w).alias("carried_balance")
     )
-    # A row with no earlier row in its day takes the previous active day's last balance.
-    day_first = F.row_number().over(Window.partitionBy("account_id", "txn_date").orderBy("ts", "transaction_id"))
+    # A row with no earlier row in its hour takes the previous active hour's last balance.
+    slot_first = F.row_number().over(Window.partitionBy("account_id", SLOT).orderBy("ts", "transaction_id"))
     out = (
-        rows.withColumn("_rn", day_first)
-        .join(carried, ["account_id", "txn_date"], "left")
+        rows.withColumn("_rn", slot_first)
+        .join(carried, ["account_id", SLOT], "left")
         .withColumn("prev_balance", F.when(F.col("_rn") == 1, F.col("carried_balance")).otherwise(F.col("prev_balance")))
         .filter(_mismatch(F.col("balance_after"), F.col("prev_balance"), F.col("signed_amount"), rules.balance_tolerance))
         .select(
