@@ -19,6 +19,7 @@ that:
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import json
 import os
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muletrace.operators import ledger, timeline
+from muletrace.sources import pointers
 from muletrace.sources.sinks import shared_dir, write_parquet
 from muletrace.sources.tables import read_table
 
@@ -49,19 +51,12 @@ def _done(path: str) -> bool:
 
 
 def _swap_pointer(home: str, target: str) -> None:
-    """Make ``target`` the current version: write a new pointer file and rename it over the old one."""
-    tmp = os.path.join(home, f".CURRENT-{uuid.uuid4().hex}")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(target)
-    os.replace(tmp, os.path.join(home, "CURRENT"))
+    """Make ``target`` the current version (a new pointer file; nothing is replaced)."""
+    pointers.publish(home, target)
 
 
 def current_version(home: str) -> str | None:
-    pointer = os.path.join(home, "CURRENT")
-    if not os.path.exists(pointer):
-        return None
-    with open(pointer, encoding="utf-8") as fh:
-        return fh.read().strip()
+    return pointers.current(home)
 
 
 def clean_ledger(spark: SparkSession, base: str, max_batch: int | None = None) -> DataFrame:
@@ -74,32 +69,43 @@ def clean_ledger(spark: SparkSession, base: str, max_batch: int | None = None) -
 # ---------------------------------------------------------------- restartable build
 
 
+def _finished(folder_glob: str) -> str | None:
+    """A finished attempt (one with a ``_SUCCESS`` marker) among the folders matching the pattern."""
+    done = sorted(p for p in glob.glob(folder_glob) if _done(p))
+    return done[0] if done else None
+
+
 def build_timeline_groups(
     spark: SparkSession, clean: DataFrame, home: str, groups: int = 8, stop_after: int | None = None
 ) -> str:
     """Build (or finish) the grouped timeline under ``home``; return the published folder.
 
-    ``stop_after`` ends the run with an error after that many groups were
-    built in this run; it lets tests interrupt a build on purpose.
+    Every attempt writes to a fresh folder; an attempt counts only once its
+    ``_SUCCESS`` marker exists, so unfinished attempts of a stopped run are
+    ignored rather than overwritten.  ``stop_after`` ends the run with an
+    error after that many groups were built in this run; it lets tests
+    interrupt a build on purpose.
     """
     os.makedirs(home, exist_ok=True)
-    staged = os.path.join(home, f"clean-g{groups}")
-    if not _done(staged):
+    staged = _finished(os.path.join(home, f"clean-g{groups}-*"))
+    if staged is None:
+        staged = pointers.new_version(home, f"clean-g{groups}")
         write_parquet(clean.withColumn(GROUP, account_group(groups)), staged, partition_by=[GROUP])
     built = 0
+    parts = []
     for g in range(groups):
-        part = os.path.join(home, f"parts-g{groups}", f"{GROUP}={g}")
-        if _done(part):
-            continue
-        if stop_after is not None and built >= stop_after:
-            raise RuntimeError(f"timeline build stopped after {built} group(s)")
-        rows = spark.read.parquet(staged).filter(F.col(GROUP) == g).drop(GROUP)
-        write_parquet(timeline.monthly_timeline(rows, sort=False), part)
-        built += 1
-    published = os.path.join(home, f"published-{uuid.uuid4().hex[:12]}")
-    parts = spark.read.parquet(os.path.join(home, f"parts-g{groups}"))
-    write_parquet(parts.select(*timeline.TIMELINE_COLUMNS).repartition(groups, ACCT).sortWithinPartitions(*timeline.KEY),
-                  published)
+        part = _finished(os.path.join(home, f"parts-g{groups}", f"group-{g}", "attempt-*"))
+        if part is None:
+            if stop_after is not None and built >= stop_after:
+                raise RuntimeError(f"timeline build stopped after {built} group(s)")
+            part = pointers.new_version(os.path.join(home, f"parts-g{groups}", f"group-{g}"), "attempt")
+            rows = spark.read.parquet(staged).filter(F.col(GROUP) == g).drop(GROUP)
+            write_parquet(timeline.monthly_timeline(rows, sort=False), part)
+            built += 1
+        parts.append(part)
+    published = pointers.new_version(home, "published")
+    table = spark.read.parquet(*parts).select(*timeline.TIMELINE_COLUMNS)
+    write_parquet(table.repartition(groups, ACCT).sortWithinPartitions(*timeline.KEY), published)
     _swap_pointer(home, published)
     return published
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from muletrace.config import BoostingPreset, ForestPreset
 from muletrace.operators import dimensions, evaluation, model, preparation, split
 from muletrace.plans import features
+from muletrace.sources import pointers
 from muletrace.sources.sinks import new_work_path, shared_dir, stage, write_csv
 from muletrace.sources.tables import read_table
 
@@ -69,12 +70,25 @@ def _labelled_with_split(spark: SparkSession, base: str, table: DataFrame) -> Da
     return table.filter(F.col(LABEL) != -1).join(parts, ACCT)
 
 
-def _model_dir(spark: SparkSession, base: str, name: str) -> str:
-    """A stable location per input folder, so a later scoring job finds the saved model."""
+def _model_home(spark: SparkSession, base: str, name: str) -> str:
+    """A stable folder per input folder and model, so a later scoring job finds the saved model."""
     tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "muletrace-models", f"{name}-{tag}")
 
 
+def _model_dir(spark: SparkSession, base: str, name: str) -> str:
+    """A fresh folder for a model about to be saved; ``_publish`` makes it the current one."""
+    return pointers.new_version(_model_home(spark, base, name))
+
+
+def _publish(spark: SparkSession, base: str, name: str, path: str) -> None:
+    pointers.publish(_model_home(spark, base, name), path)
+
+
+def _current_model(spark: SparkSession, base: str, name: str) -> str | None:
+    return pointers.current(_model_home(spark, base, name))
+
+
 def _feature_list(table: DataFrame) -> list[str]:
     return [c for c in preparation.feature_columns(table) if c not in FREEZE_FEATURES and c != "split"]
 
@@ -110,6 +124,7 @@ def train_mule_classifier(spark: SparkSession, base: str, preset: BoostingPreset
     out = test.select(ACCT, F.col(LABEL).cast("int").alias(LABEL), "probability", "prediction")
     out = stage(out, "mule_gbt_test", path + "-test")
     _report(spark, out, path + "-report")
+    _publish(spark, base, "mule_gbt", path)
     train.unpersist()
     return out
 
@@ -132,6 +147,7 @@ def random_forest_classifier(spark: SparkSession, base: str, preset: ForestPrese
     train = model.sized_for_training(model.with_balanced_weight(rows.filter(F.col("split") == "train")))
     fitted = model.forest(preset).fit(train)
     path = model.save(fitted, _model_dir(spark, base, "mule_forest"))
+    _publish(spark, base, "mule_forest", path)
     test = model.scored(RandomForestClassificationModel.load(path), rows.filter(F.col("split") == "test"))
     train.unpersist()
     return test.select(ACCT, F.col(LABEL).cast("int").alias(LABEL), "probability", "prediction")
@@ -139,9 +155,9 @@ def random_forest_classifier(spark: SparkSession, base: str, preset: ForestPrese
 
 def score_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Score the scoring list with the saved boosted-tree model (trained first when absent)."""
-    path = _model_dir(spark, base, "mule_gbt")
-    if not os.path.exists(os.path.join(path, "metadata")):
+    if _current_model(spark, base, "mule_gbt") is None:
         train_mule_classifier(spark, base)
+    path = _current_model(spark, base, "mule_gbt")
     cols = saved_columns(spark, path)
     table = model_table_recipe_a(spark, base)
     scoring = read_table(spark, base, "scoring_accounts", [ACCT])
@@ -175,7 +191,7 @@ def early_stopped_boosting(spark: SparkSession, base: str, preset: BoostingPrese
     best = min(range(len(losses)), key=lambda i: (losses[i], i)) + 1
     last = min(len(losses), best + preset.patience)
     kept = model.gbt(preset, rounds=best).fit(fit)
-    model.save(kept, _model_dir(spark, base, "mule_gbt_early"))
+    _publish(spark, base, "mule_gbt_early", model.save(kept, _model_dir(spark, base, "mule_gbt_early")))
     fit.unpersist()
     valid.unpersist()
     out = spark.createDataFrame([(r, float(losses[r - 1])) for r in range(1, last + 1)], "round int, validation_loss double")
@@ -192,6 +208,7 @@ def train_prepared_model(spark: SparkSession, base: str, preset: BoostingPreset
     train = model.sized_for_training(model.with_ratio_weight(table.filter(F.col("split") == "train")))
     pipe = model.prepared_pipeline(nums, cats, preset, rounds, learning_rate).fit(train)
     path = model.save(pipe, _model_dir(spark, base, "mule_pipeline"))
+    _publish(spark, base, "mule_pipeline", path)
     reloaded = model.load_pipeline(path)
     test = model.scored(reloaded, table.filter(F.col("split") == "test"))
     train.unpersist()

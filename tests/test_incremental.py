@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -26,13 +27,17 @@ def test_resume_after_stop_equals_plain_build(spark, data_dir, tmp_path):
     home = str(tmp_path / "resume")
     with pytest.raises(RuntimeError):
         incremental.build_timeline_groups(spark, clean, home, groups=4, stop_after=2)
-    done = [g for g in range(4) if os.path.exists(os.path.join(home, "parts-g4", f"account_group={g}", "_SUCCESS"))]
+    def marker(g):
+        found = glob.glob(os.path.join(home, "parts-g4", f"group-{g}", "attempt-*", "_SUCCESS"))
+        return found[0] if found else None
+
+    done = [g for g in range(4) if marker(g)]
     assert len(done) == 2
     assert incremental.current_version(home) is None
-    stamps = {g: os.path.getmtime(os.path.join(home, "parts-g4", f"account_group={g}", "_SUCCESS")) for g in done}
+    stamps = {g: (marker(g), os.path.getmtime(marker(g))) for g in done}
     published = incremental.build_timeline_groups(spark, clean, home, groups=4)
     for g in done:
-        assert os.path.getmtime(os.path.join(home, "parts-g4", f"account_group={g}", "_SUCCESS")) == stamps[g]
+        assert (marker(g), os.path.getmtime(marker(g))) == stamps[g]
     expected = _rows(timeline.monthly_timeline(clean))
     assert _rows(spark.read.parquet(published)) == expected
     again = incremental.build_timeline_groups(spark, clean, home, groups=4)

@@ -83,6 +83,7 @@ def test_read_predictions_requires_columns(spark, tmp_path):
 
     from muletrace.sources.tables import MissingColumnError, read_predictions
 
+    # Made-up predictions files with messy headers and scores.
     path = str(tmp_path / "p.csv")
     with open(path, "w") as fh:
         fh.write(" Account_ID ,score\nA1,0.4\n")
