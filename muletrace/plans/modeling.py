@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muletrace.config import BoostingPreset, ForestPreset
-from muletrace.operators import dimensions, evaluation, model, preparation, split
+from muletrace.operators import dimensions, evaluation, model, preparation, resample, split
 from muletrace.plans import features
 from muletrace.sources import pointers
 from muletrace.sources.sinks import new_work_path, shared_dir, stage, write_csv
@@ -153,6 +153,24 @@ def random_forest_classifier(spark: SparkSession, base: str, preset: ForestPrese
     return test.select(ACCT, F.col(LABEL).cast("int").alias(LABEL), "probability", "prediction")
 
 
+def _training_rows(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
+    table = _labelled_with_split(spark, base, model_table_recipe_a(spark, base))
+    cols = _feature_list(table)
+    return table.filter(F.col("split") == "train").select(ACCT, LABEL, *cols), cols
+
+
+def smote_oversample(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Training split of recipe A balanced with synthetic mule rows (SMOTE, k nearest mules)."""
+    train, cols = _training_rows(spark, base)
+    return resample.smote(train, ACCT, LABEL, cols, k=k, seed=seed)
+
+
+def tomek_link_removal(spark: SparkSession, base: str) -> DataFrame:
+    """Training split of recipe A without the rows of opposite-class mutual nearest-neighbour pairs."""
+    train, cols = _training_rows(spark, base)
+    return resample.remove_tomek_links(train, ACCT, LABEL, cols)
+
+
 def score_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Score the scoring list with the saved boosted-tree model (trained first when absent)."""
     if _current_model(spark, base, "mule_gbt") is None:
