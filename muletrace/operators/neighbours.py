@@ -61,20 +61,6 @@ def _pivot_count(n: int) -> int:
     return max(1, min(n, 1024, int(math.sqrt(n) / 4) + 1))
 
 
-def _matrix(col: pd.Series) -> np.ndarray:
-    return np.vstack(col.to_numpy()).astype(np.float64) if len(col) else np.zeros((0, 0))
-
-
-def _pivot_distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Exact distances of every point to every pivot, in row chunks of bounded memory."""
-    out = np.empty((len(points), len(pivots)))
-    step = max(1, 4_000_000 // max(1, pivots.size))
-    for s in range(0, len(points), step):
-        diff = points[s:s + step, None, :] - pivots[None, :, :]
-        out[s:s + step] = np.sqrt((diff * diff).sum(axis=2))
-    return out
-
-
 def nearest_neighbours(points: DataFrame, k: int, block_rows: int = 20000, work: str | None = None) -> DataFrame:
     """The k nearest other points of every point: ``id, nbr_id, dist, rank``.
 
@@ -83,6 +69,22 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = 20000, work:
     fewer than k others get all of them.  ``block_rows`` bounds the points of
     one side of a task.
     """
+    # The helpers live inside the job so the Python workers receive them with
+    # the tasks and need no installed copy of this package.
+    slack = _SLACK
+
+    def _matrix(col: pd.Series) -> np.ndarray:
+        return np.vstack(col.to_numpy()).astype(np.float64) if len(col) else np.zeros((0, 0))
+
+    def _pivot_distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        """Exact distances of every point to every pivot, in row chunks of bounded memory."""
+        out = np.empty((len(points), len(pivots)))
+        step = max(1, 4_000_000 // max(1, pivots.size))
+        for s in range(0, len(points), step):
+            diff = points[s:s + step, None, :] - pivots[None, :, :]
+            out[s:s + step] = np.sqrt((diff * diff).sum(axis=2))
+        return out
+
     spark = points.sparkSession
     base = work or new_work_path(spark, "neighbours")
     pts = stage(points.select("id", "vec"), "knn_points", base + "/points")
@@ -124,7 +126,7 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = 20000, work:
             else:
                 bound = np.full(len(b), np.inf)
             lower = d - radius
-            ok = (size > 0)[None, :] & (lower <= bound[:, None] * (1 + _SLACK) + _SLACK)
+            ok = (size > 0)[None, :] & (lower <= bound[:, None] * (1 + slack) + slack)
             q, c = np.nonzero(ok)
             yield pd.DataFrame({"id": b["id"].to_numpy()[q], "vec": b["vec"].to_numpy()[q],
                                 "cell": c.astype(np.int32)})

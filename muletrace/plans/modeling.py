@@ -156,7 +156,8 @@ def random_forest_classifier(spark: SparkSession, base: str, preset: ForestPrese
 def _training_rows(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
     table = _labelled_with_split(spark, base, model_table_recipe_a(spark, base))
     cols = _feature_list(table)
-    return table.filter(F.col("split") == "train").select(ACCT, LABEL, *cols), cols
+    train = table.filter(F.col("split") == "train").select(ACCT, LABEL, *cols)
+    return stage(train, "training_rows", new_work_path(spark, "training_rows")), cols
 
 
 def smote_oversample(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:
