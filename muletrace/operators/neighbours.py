@@ -65,7 +65,9 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = 20000, work:
     """The k nearest other points of every point: ``id, nbr_id, dist, rank``.
 
     ``points`` has ``id`` (unique) and ``vec`` (equal-length double arrays).
-    Distances are Euclidean; ties are broken by neighbour id.  Points with
+    Distances are Euclidean; ties are broken by neighbour id (when more than
+    k + 8 members of one block are exactly equidistant from a query, which of
+    them fill the last places is not fixed; the distances are).  Points with
     fewer than k others get all of them.  ``block_rows`` bounds the points of
     one side of a task.
     """
@@ -164,9 +166,11 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = 20000, work:
         qv, mv = _matrix(left["vec"]), _matrix(right["vec"])
         qid, mid = left["id"].to_numpy(), right["id"].to_numpy()
         mnorm = (mv * mv).sum(axis=1)
+        # Rank of each member id in string order, so ties on distance break by id in numpy.
+        id_rank = np.unique(mid, return_inverse=True)[1].reshape(-1)
         take = min(k, len(mid))
         step = max(1, 4_000_000 // max(1, len(mid)))
-        out = []
+        out_q, out_n, out_d = [], [], []
         for s in range(0, len(qid), step):
             qs = qv[s:s + step]
             rough = (qs * qs).sum(axis=1)[:, None] + mnorm[None, :] - 2.0 * qs @ mv.T
@@ -178,12 +182,14 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = 20000, work:
             diff = qs[:, None, :] - mv[idx]
             exact = np.sqrt((diff * diff).sum(axis=2))
             exact[qid[s:s + step, None] == mid[idx]] = np.inf
-            for r in range(len(qs)):
-                order = np.lexsort((mid[idx[r]], exact[r]))[:take]
-                for j in order:
-                    if np.isfinite(exact[r, j]):
-                        out.append((qid[s + r], mid[idx[r, j]], float(exact[r, j])))
-        return pd.DataFrame(out, columns=["id", "nbr_id", "dist"])
+            rows = np.repeat(np.arange(len(qs)), wide)
+            flat = np.lexsort((id_rank[idx].ravel(), exact.ravel(), rows)).reshape(len(qs), wide)[:, :take].ravel()
+            dist = exact.ravel()[flat]
+            keep = np.isfinite(dist)
+            out_q.append(qid[s:s + step][flat[keep] // wide])
+            out_n.append(mid[idx.ravel()[flat[keep]]])
+            out_d.append(dist[keep])
+        return pd.DataFrame({"id": np.concatenate(out_q), "nbr_id": np.concatenate(out_n), "dist": np.concatenate(out_d)})
 
     found = (
         probes.groupBy("cell", "mblock", "qblock")
