@@ -65,9 +65,7 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = 20000, work:
     """The k nearest other points of every point: ``id, nbr_id, dist, rank``.
 
     ``points`` has ``id`` (unique) and ``vec`` (equal-length double arrays).
-    Distances are Euclidean; ties are broken by neighbour id (when more than
-    k + 8 members of one block are exactly equidistant from a query, which of
-    them fill the last places is not fixed; the distances are).  Points with
+    Distances are Euclidean; ties are broken by neighbour id.  Points with
     fewer than k others get all of them.  ``block_rows`` bounds the points of
     one side of a task.
     """
@@ -175,8 +173,12 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = 20000, work:
             qs = qv[s:s + step]
             rough = (qs * qs).sum(axis=1)[:, None] + mnorm[None, :] - 2.0 * qs @ mv.T
             rough[qid[s:s + step, None] == mid[None, :]] = np.inf
-            # A margin of extra candidates absorbs rounding in the fast form; exact distances decide.
-            wide = min(len(mid), take + 8)
+            # Keep every member within rounding of the k-th fast distance (all ties
+            # included) plus a margin; the exact distances and ids then decide.
+            kth = np.partition(rough, take - 1, axis=1)[:, take - 1]
+            scale = (qs * qs).sum(axis=1) + mnorm.max()
+            near = (rough <= (kth + 1e-9 * scale + 1e-12)[:, None]).sum(axis=1)
+            wide = int(min(len(mid), max(take + 8, near.max())))
             idx = np.argpartition(rough, wide - 1, axis=1)[:, :wide] if wide < len(mid) else \
                 np.tile(np.arange(len(mid)), (len(qs), 1))
             diff = qs[:, None, :] - mv[idx]

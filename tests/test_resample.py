@@ -57,6 +57,17 @@ def test_nearest_neighbours_fewer_points_than_k(spark):
         ("a", "b", 1), ("a", "c", 2), ("b", "a", 1), ("b", "c", 2), ("c", "b", 1), ("c", "a", 2)])
 
 
+def test_many_equal_distances_break_by_id(spark):
+    # Twenty-five copies of one point and a few others: every copy has 24 neighbours at distance 0.
+    pts = np.vstack([np.tile([1.0, 2.0], (25, 1)), [[1.0, 3.0], [4.0, 4.0], [1.0, 1.0]]])
+    ids = [f"z{i:02d}" for i in range(len(pts))][::-1]
+    got = nearest_neighbours(_frame(spark, ids, pts), 5, block_rows=40).collect()
+    want = _brute(ids, pts, 5)
+    for r in got:
+        assert want[r["id"]][r["rank"] - 1][0] == r["nbr_id"]
+    assert len(got) == 5 * len(ids)
+
+
 def test_dense_index_numbers_every_row_once(spark):
     df = spark.range(0, 1000, numPartitions=7).withColumn("x", F.col("id") * 2)
     idx = sorted(r["idx"] for r in dense_index(df).collect())
