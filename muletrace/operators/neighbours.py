@@ -2,10 +2,12 @@
 
 Every point is assigned to its nearest pivot (a Voronoi cell).  For a query
 point q the distance to its k-th neighbour is at most
-``min over cells c with more than k points of d(q, pivot_c) + radius_c``,
-because every point of such a cell lies within that distance of q.  A cell
-can only hold a neighbour if ``d(q, pivot_c) - radius_c`` does not exceed that
-bound, so q is sent to those cells only.  The result is exact: no candidate
+``min over cells c with more than k points of d(q, pivot_c) + reach_c``,
+where ``reach_c`` is the (k+1)-th smallest distance of c's members to its
+pivot: those k+1 members lie within that distance of q, and at least k of
+them are not q.  A cell can only hold a neighbour if
+``d(q, pivot_c) - radius_c`` (radius: the largest member distance) does not
+exceed that bound, so q is sent to those cells only.  The result is exact: no candidate
 is dropped, the pruning only skips cells that provably hold no neighbour.
 
 Large cells are split into member blocks and the queries sent to them into
@@ -117,12 +119,26 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = 20000, work:
         radius[r["cell"]] = r["radius"]
     member_blocks = np.maximum(1, np.ceil(size / block_rows)).astype(np.int64)
     full = size > k  # cells with k points besides any query
+    # The (k+1)-th smallest pivot distance per cell: its k+1 members nearest the
+    # pivot bound a query's k-th neighbour more tightly than the radius does.
+    # The rank filter is planned as a per-cell limit applied before the shuffle.
+    reach = radius.copy()
+    near_pivot = (
+        cells.select("cell", "dpiv", "id")
+        .withColumn("r", F.row_number().over(Window.partitionBy("cell").orderBy("dpiv", "id")))
+        .filter(F.col("r") <= k + 1)
+        .groupBy("cell")
+        .agg(F.count("*").alias("n"), F.max("dpiv").alias("reach"))
+        .filter(F.col("n") == k + 1)
+    )
+    for r in near_pivot.collect():
+        reach[r["cell"]] = r["reach"]
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             d = _pivot_distances(_matrix(b["vec"]), pivots)
             if full.any():
-                bound = (d[:, full] + radius[full]).min(axis=1)
+                bound = (d[:, full] + reach[full]).min(axis=1)
             else:
                 bound = np.full(len(b), np.inf)
             lower = d - radius
