@@ -35,7 +35,11 @@ def _unit(*cols) -> F.Column:
 
 def smote(rows: DataFrame, id_col: str, label: str, cols: list[str], k: int = 5, seed: int = 42,
           block_rows: int = 20000) -> DataFrame:
-    """``rows`` plus synthetic minority rows, with ``is_synthetic``; classes end up equal in size."""
+    """``rows`` plus synthetic minority rows, with ``is_synthetic``; classes end up equal in size.
+
+    A minority of a single row has no neighbour to interpolate towards, so
+    then ``rows`` come back unchanged (marked ``is_synthetic`` false).
+    """
     spark = rows.sparkSession
     base = new_work_path(spark, "smote")
     counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count("*").alias("n")).collect()}
