@@ -15,8 +15,10 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muletrace.llm.batches import small
+
 #: Entries that one worker keeps per cache before it starts afresh, and the longest text that it keeps.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 250_000
 CACHE_LENGTH = 48
 WORDS = regex.compile(r"\P{White_Space}+")
 
@@ -79,7 +81,7 @@ def byte_letters() -> list[str]:
 
 
 class WordCodec:
-    """Encoder and decoder for a vocabulary with an end-of-word mark, from its JSON file's content.
+    """Encoder for a vocabulary with an end-of-word mark, from its JSON file's content.
 
     Texts are composed (NFC) and lower-cased, white space is dropped, and the
     file's own pattern cuts words.  Special tokens inside a text get their own id.
@@ -89,9 +91,7 @@ class WordCodec:
         spec = json.loads(content)
         model = spec["model"]
         vocab = model["vocab"]
-        self.names = {i: name for name, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names |= {i: name for name, i in self.special.items()}
         self.suffix = model["end_of_word_suffix"]
         self.vocab = vocab
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(model["merges"])}
@@ -126,21 +126,28 @@ class WordCodec:
             self.special[p].to_bytes(4, "little") if i % 2 else self._plain(p) for i, p in enumerate(parts)
         )
 
+
+class TokenNames(dict):
+    """The vocabulary string of each id, from the same file."""
+
+    def __init__(self, content: str):
+        spec = json.loads(content)
+        super().__init__({i: name for name, i in spec["model"]["vocab"].items()})
+        self.update({t["id"]: t["content"] for t in spec["added_tokens"]})
+
     def decode(self, ids: bytes) -> str:
         """The vocabulary strings of the ids, with a space between tokens."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return " ".join(map(self.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_codecs: dict[int, tuple[str, WordCodec]] = {}
+_built: dict[type, tuple[str, object]] = {}
 
 
-def _codec(shared) -> WordCodec:
-    """This worker's codec for a broadcast vocabulary; it outlives the task."""
-    key = hash(shared.value)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = shared.value, WordCodec(shared.value)
-    return _codecs[key][1]
+def _build(kind: type, shared):
+    """This worker's ``kind`` for a broadcast vocabulary; it outlives the task."""
+    if kind not in _built or _built[kind][0] != shared.value:
+        _built[kind] = shared.value, kind(shared.value)
+    return _built[kind][1]
 
 
 def _vocabulary(spark: SparkSession, path: str | None):
@@ -159,8 +166,8 @@ def encoder(spark: SparkSession, path: str | None = None):
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared)
-        for texts in batches:
+        codec = _build(WordCodec, shared)
+        for texts in small(batches):
             yield pd.Series([codec.encode(t or "") for t in texts], dtype=object)
 
     return encode
@@ -172,9 +179,9 @@ def decoder(spark: SparkSession, path: str | None = None):
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared)
-        for ids in batches:
-            yield pd.Series([codec.decode(i or b"") for i in ids], dtype=object)
+        names = _build(TokenNames, shared)
+        for ids in small(batches):
+            yield pd.Series([names.decode(i or b"") for i in ids], dtype=object)
 
     return decode
 

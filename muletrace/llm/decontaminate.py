@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muletrace.llm.batches import small
+
 #: Words of a shingle, and the share of an item's shingles that a document must hold.
 SHINGLE_WORDS, MIN_CONTAINMENT = 5, 0.8
 #: Characters of item texts that are searched in one pass and shipped to every worker.
@@ -100,7 +102,7 @@ def _search(shared, min_containment: float, shingle_words: int):
     @F.pandas_udf(FOUND)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = ItemIndex(shared.value, min_containment, shingle_words)
-        for texts in batches:
+        for texts in small(batches):
             yield pd.Series([[{"item": i, "containment": c} for i, c in index.search(t or "")] for t in texts], dtype=object)
 
     return search

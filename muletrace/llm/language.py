@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muletrace.llm.batches import small
+
 #: Characters of an n-gram, and the number of cells into which n-grams are hashed.
 NGRAM, CELLS = 3, 1 << 14
 #: Most languages that one text can be split into, and the passes of each mixture fit.
@@ -19,8 +21,8 @@ MOST_LANGUAGES, PASSES = 3, 12
 PENALTY = 2.0
 #: The prediction for texts without a letter.
 UNDETERMINED = "und"
-#: Distinct n-grams that are fitted together.
-FIT_ROWS = 1 << 19
+#: Texts that are fitted together.
+FIT_TEXTS = 64
 
 
 def cells(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -123,19 +125,14 @@ def predictor(spark: SparkSession, model: Model):
     @F.pandas_udf("lang string, score double, mix map<string,double>")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
-        for texts in batches:
+        for texts in small(batches, FIT_TEXTS):
             out = [(UNDETERMINED, 0.0, {})] * len(texts)
-            group, size = [], 0
             lettered = [i for i, t in enumerate(texts) if t and known.languages and any(map(str.isalpha, t))]
-            for n, i in enumerate(lettered):
-                group.append(i)
-                size += min(len(texts.iloc[i]), 2_000)
-                if size >= FIT_ROWS or n + 1 == len(lettered):
-                    for j, shares in zip(group, mixtures([texts.iloc[j] for j in group], known), strict=True):
-                        top = int(shares.argmax())
-                        mix = {known.languages[k]: float(shares[k]) for k in np.flatnonzero(shares > 0)}
-                        out[j] = known.languages[top], min(float(shares[top]), 1.0), mix
-                    group, size = [], 0
+            if lettered:
+                for i, shares in zip(lettered, mixtures([texts.iloc[i] for i in lettered], known), strict=True):
+                    top = int(shares.argmax())
+                    mix = {known.languages[k]: float(shares[k]) for k in np.flatnonzero(shares > 0)}
+                    out[i] = known.languages[top], min(float(shares[top]), 1.0), mix
             yield pd.DataFrame(out, columns=["lang", "score", "mix"])
 
     return predict

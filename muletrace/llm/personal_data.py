@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muletrace.llm.batches import small
+
 KINDS = ("email", "ip", "card", "phone")
 #: Characters before the @ of an address, and what must follow it.
 MAILBOX = string.ascii_letters + string.digits + "._%+-"
@@ -280,7 +282,7 @@ def finder(spark: SparkSession, field: Field):
     @F.pandas_udf(f"patterns {SPANS}, spans {SPANS}")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         named = lambda spans: [{"kind": KINDS[s.kind], "start": s.start, "end": s.end} for s in spans]
-        for texts in batches:
+        for texts in small(batches):
             found = find_spans([t or "" for t in texts], shared.value)
             yield pd.DataFrame({"patterns": [named(a) for a, _ in found], "spans": [named(b) for _, b in found]})
 
@@ -293,7 +295,7 @@ def redactor(spark: SparkSession, field: Field):
 
     @F.pandas_udf("string")
     def redact(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in small(batches):
             out = []
             for text, (_, spans) in zip(texts, find_spans([t or "" for t in texts], shared.value), strict=True):
                 parts, at = [], 0

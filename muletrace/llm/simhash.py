@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muletrace.llm.batches import small
 from muletrace.operators.components import connected_components
 from muletrace.sources.sinks import new_work_path
 
@@ -50,7 +51,7 @@ def fingerprint(text: str | None, shingle_words: int, seed: int = 42) -> int:
 def fingerprint_udf(shingle_words: int, seed: int = 42):
     @F.pandas_udf("long")
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in small(batches):
             yield pd.Series([fingerprint(t, shingle_words, seed) for t in texts], dtype="int64")
 
     return simhash

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from muletrace.llm.batches import small
 from muletrace.llm.bpe import Cache, merge_symbols
 
 #: The letter that stands for a space in pieces.
@@ -133,7 +134,7 @@ def count_tokens(
             _counters.clear()
             _counters[key] = shared.value, TokenCounter(shared.value)
         counter = _counters[key][1]
-        for texts in batches:
+        for texts in small(batches):
             yield pd.Series([counter.count(t or "") for t in texts], dtype="int64")
 
     text = F.coalesce(F.col(text_col), F.lit(""))
