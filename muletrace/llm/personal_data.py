@@ -67,7 +67,7 @@ def pattern_spans(text: str) -> list[Span]:
     if not HINT.search(text):
         return []
     found = [*emails(text)]
-    found += [Span(*m.span(), 1) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [Span(*m.span(), 1) for m in IP.finditer(text) if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = digits_of(m[0])
         if 12 <= len(digits) <= 19 and luhn(digits):
@@ -82,6 +82,12 @@ def shape(word: str) -> str:
     return re.sub(r"[^\W\d_A-Z]+", "a", re.sub(r"[A-Z]+", "A", plain))
 
 
+def checks(word: str) -> str:
+    """Whether the word's digits have a card's check digit, and whether all its numbers fit in a byte."""
+    digits = digits_of(word)
+    return f"{12 <= len(digits) <= 19 and luhn(digits)} {all(len(n) < 4 and int(n) <= 255 for n in re.findall('[0-9]+', word))}"
+
+
 def feature(name: str, value: str) -> int:
     return zlib.crc32(f"{name}={value}".encode("utf-8", "surrogatepass")) % FEATURES
 
@@ -113,6 +119,7 @@ def runs(text: str) -> list[Run]:
                 feature("word", shapes[i].strip(".,;:!?")),
                 feature("digits", str(shapes[i].count("9"))),
                 feature("marks", "".join(sorted({*shapes[i]} - {*"aA9"}))),
+                feature("checks", checks(text[slice(*run[i - 1])])),
                 feature("before", shapes[i - 1]),
                 feature("after", shapes[i + 1]),
             )
