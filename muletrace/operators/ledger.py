@@ -160,11 +160,18 @@ def clean_transactions(joined: DataFrame, rules: LedgerRules = LedgerRules()) ->
 
 
 def clean_ledger(
-    tx: DataFrame, details: DataFrame, rules: LedgerRules = LedgerRules(), keep_batch: bool = False
+    tx: DataFrame, details: DataFrame | None, rules: LedgerRules = LedgerRules(), keep_batch: bool = False
 ) -> DataFrame:
-    """Valid ledger joined to its extension and cleaned: the timeline's input."""
+    """Valid ledger joined to its extension and cleaned: the timeline's input.
+
+    Without ``details`` nothing is joined and the extension's columns are as for
+    rows without an extension; that is enough for measures of the ledger alone.
+    """
     cols = [c for c in LEDGER_COLUMNS if c in tx.columns]
     if keep_batch and "batch_no" in tx.columns:
         cols.append("batch_no")
     valid = valid_transactions(tx.select(*cols)).drop("transaction_timestamp")
+    if details is None:
+        absent = {c: F.lit(None).cast("string") for c in DETAIL_COLUMNS if c != "transaction_id"}
+        return clean_transactions(valid.withColumns(absent), rules)
     return clean_transactions(enrich_transactions(valid, details), rules)

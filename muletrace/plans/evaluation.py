@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from muletrace.operators import evaluation
-from muletrace.sources.tables import normalise_prediction_columns, read_table
+from muletrace.sources.tables import read_scores, read_table
 
 
 def pairs(spark: SparkSession, base: str) -> DataFrame:
-    preds = normalise_prediction_columns(read_table(spark, base, "mule_scores"))
+    preds = read_scores(spark, base)
     return evaluation.labelled_pairs(preds, read_table(spark, base, "mule_labels"))
 
 

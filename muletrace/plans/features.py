@@ -188,9 +188,7 @@ def approx_counterparty_counts(spark: SparkSession, base: str, rsd: float = 0.02
     keeps almost every estimate within 5%; a group without counterparties
     estimates exactly 0.
     """
-    details = read_table(spark, base, "txn_details", list(ledger.DETAIL_COLUMNS))
-    tx = read_table(spark, base, "bank_txns", list(ledger.LEDGER_COLUMNS))
-    clean = ledger.clean_ledger(tx, details)
+    clean = ledger.clean_ledger(read_table(spark, base, "bank_txns", list(ledger.LEDGER_COLUMNS)), None)
     monthly = clean.groupBy(ACCT, "year_month").agg(
         F.approx_count_distinct("counterparty_id", rsd).cast("long").alias("approx_unique_cp")
     )

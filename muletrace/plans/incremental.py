@@ -7,29 +7,30 @@ that:
 * ``monthly_timeline_resume`` splits accounts into hash groups, stages the
   clean ledger partitioned by group, and builds each group's timeline as its
   own job into its own folder, committed by a ``_SUCCESS`` marker.  A rerun
-  reuses every committed group and rebuilds the rest; the published table is
+  reuses every committed group and rebuilds the rest, as long as the input files
+  are the same; the published table is
   written to a fresh folder and made current by atomically replacing a small
   pointer file, so readers never see a partial table.
-* ``timeline_batch_upsert`` merges one delivery batch into a stored timeline:
-  only accounts with rows in the batch are recomputed, from their earliest new
-  month on (balance and IP comparisons look at the previous row, so later
+* ``timeline_batch_upsert`` merges delivery batches into a stored timeline:
+  only accounts with rows in the new batches are recomputed, from their earliest
+  new month on (balance and IP comparisons look at the previous row, so later
   months of a touched account can change too).  The stored table is
-  partitioned by account group and only touched groups are overwritten.
+  partitioned by account group and only touched groups are written again.
 """
 
 from __future__ import annotations
 
-import glob
 import hashlib
 import json
 import os
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from muletrace.operators import ledger, timeline
-from muletrace.sources import pointers
+from muletrace.sources import files, pointers
 from muletrace.sources.sinks import shared_dir, write_parquet
 from muletrace.sources.tables import read_table
 
@@ -46,19 +47,6 @@ def _home(spark: SparkSession, base: str, name: str) -> str:
     return os.path.join(shared_dir(spark), "muletrace-tables", f"{name}-{tag}")
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
-
-
-def _swap_pointer(home: str, target: str) -> None:
-    """Make ``target`` the current version (a new pointer file; nothing is replaced)."""
-    pointers.publish(home, target)
-
-
-def current_version(home: str) -> str | None:
-    return pointers.current(home)
-
-
 def clean_ledger(spark: SparkSession, base: str, max_batch: int | None = None) -> DataFrame:
     tx = read_table(spark, base, "bank_txns")
     if max_batch is not None:
@@ -69,10 +57,10 @@ def clean_ledger(spark: SparkSession, base: str, max_batch: int | None = None) -
 # ---------------------------------------------------------------- restartable build
 
 
-def _finished(folder_glob: str) -> str | None:
-    """A finished attempt (one with a ``_SUCCESS`` marker) among the folders matching the pattern."""
-    done = sorted(p for p in glob.glob(folder_glob) if _done(p))
-    return done[0] if done else None
+def _finished(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """A finished attempt (one with a ``_SUCCESS`` marker) among the folder's entries with this prefix."""
+    found = [f"{folder}/{name}" for name in files.names(spark, folder) if name.startswith(f"{prefix}-")]
+    return next((path for path in found if files.exists(spark, f"{path}/_SUCCESS")), None)
 
 
 def build_timeline_groups(
@@ -86,33 +74,37 @@ def build_timeline_groups(
     error after that many groups were built in this run; it lets tests
     interrupt a build on purpose.
     """
-    os.makedirs(home, exist_ok=True)
-    staged = _finished(os.path.join(home, f"clean-g{groups}-*"))
+    staged = _finished(spark, home, f"clean-g{groups}")
     if staged is None:
         staged = pointers.new_version(home, f"clean-g{groups}")
         write_parquet(clean.withColumn(GROUP, account_group(groups)), staged, partition_by=[GROUP])
     built = 0
     parts = []
     for g in range(groups):
-        part = _finished(os.path.join(home, f"parts-g{groups}", f"group-{g}", "attempt-*"))
+        part = _finished(spark, f"{home}/parts-g{groups}/group-{g}", "attempt")
         if part is None:
             if stop_after is not None and built >= stop_after:
                 raise RuntimeError(f"timeline build stopped after {built} group(s)")
-            part = pointers.new_version(os.path.join(home, f"parts-g{groups}", f"group-{g}"), "attempt")
+            part = pointers.new_version(f"{home}/parts-g{groups}/group-{g}", "attempt")
             rows = spark.read.parquet(staged).filter(F.col(GROUP) == g).drop(GROUP)
             write_parquet(timeline.monthly_timeline(rows, sort=False), part)
             built += 1
         parts.append(part)
     published = pointers.new_version(home, "published")
     table = spark.read.parquet(*parts).select(*timeline.TIMELINE_COLUMNS)
-    write_parquet(table.repartition(groups, ACCT).sortWithinPartitions(*timeline.KEY), published)
-    _swap_pointer(home, published)
+    write_parquet(table.repartition(ACCT).sortWithinPartitions(*timeline.KEY), published)
+    pointers.publish(spark, home, published)
     return published
 
 
 def monthly_timeline_resume(spark: SparkSession, base: str, groups: int = 8) -> DataFrame:
-    """The monthly timeline, built group by group so that a rerun resumes a stopped build."""
-    home = _home(spark, base, "timeline-resume")
+    """The monthly timeline, built group by group so that a rerun resumes a stopped build.
+
+    Finished groups belong to the input files that they were built from; after a
+    new delivery every group is built again.
+    """
+    mark = files.input_mark(read_table(spark, base, "bank_txns"), read_table(spark, base, "txn_details"))
+    home = f"{_home(spark, base, 'timeline-resume')}/{mark}"
     published = build_timeline_groups(spark, clean_ledger(spark, base), home, groups)
     return spark.read.parquet(published).orderBy(*timeline.KEY)
 
@@ -120,22 +112,6 @@ def monthly_timeline_resume(spark: SparkSession, base: str, groups: int = 8) ->
 # ---------------------------------------------------------------- batch upsert
 
 
-def _read_manifest(home: str) -> dict | None:
-    path = current_version(home)
-    if path is None:
-        return None
-    with open(path, encoding="utf-8") as fh:
-        return json.load(fh)
-
-
-def _write_manifest(home: str, manifest: dict) -> None:
-    """Write a new manifest file and make it current with one atomic pointer swap."""
-    path = os.path.join(home, f"manifest-{uuid.uuid4().hex[:12]}.json")
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump(manifest, fh)
-    _swap_pointer(home, path)
-
-
 def recompute_touched(history: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """Timeline rows of accounts touched by ``batch_rows``, from their earliest new month on.
 
@@ -159,51 +135,57 @@ def upsert_batch(stored: DataFrame, history: DataFrame, batch_rows: DataFrame) -
     return kept.unionByName(fresh.select(*stored.columns))
 
 
-def _stored(spark: SparkSession, manifest: dict) -> DataFrame:
-    paths = [p for p in manifest["groups"].values() if p]
-    return spark.read.parquet(*paths)
+def _stored(spark: SparkSession, version: dict) -> DataFrame:
+    """The stored timeline of a version, each account group from the folder that holds it."""
+    schema = StructType.fromJson(version["schema"])
+    tables = [
+        spark.read.schema(schema).parquet(root).filter(F.col(GROUP).isin([int(g) for g, r in version["groups"].items() if r == root]))
+        for root in sorted(set(version["groups"].values()))
+    ]
+    return reduce(DataFrame.unionByName, tables)
 
 
-def timeline_batch_upsert(spark: SparkSession, base: str, batch: int | None = None, groups: int = 8) -> DataFrame:
-    """Merge ledger batch ``batch`` (default: the latest) into the stored timeline of earlier batches.
+def _write_groups(rows: DataFrame, home: str, groups: int) -> tuple[str, dict]:
+    """Write timeline rows partitioned by account group; return their folder and schema."""
+    root = pointers.new_version(home, "rows")
+    grouped = rows.select(*timeline.TIMELINE_COLUMNS).withColumn(GROUP, account_group(groups))
+    write_parquet(grouped, root, partition_by=[GROUP])
+    return root, grouped.schema.jsonValue()
+
 
-    The stored table is one Parquet folder per account group, listed in a
-    manifest.  Merging a batch rewrites only the groups that hold a touched
-    account, into new folders, then publishes a new manifest that points at
-    them and at the untouched groups' existing folders.  The manifest records
-    the merged batches, so merging the same batch again changes nothing.
+def timeline_batch_upsert(spark: SparkSession, base: str, batch: int | None = None, groups: int = 8) -> DataFrame:
+    """The stored timeline of all ledger rows up to batch ``batch`` (default: the latest), brought up to date first.
+
+    Every version of the stored table names its last batch and the folder of each
+    account group.  The newest version up to ``batch`` is taken, all later
+    batches up to ``batch`` are merged into it together, and only groups with a
+    touched account are written again.  A version is left aside if the
+    number of its ledger rows has changed since.  Asking for a stored batch again
+    changes nothing, and earlier batches keep their own versions.
     """
-    if batch is None:
-        batch = read_table(spark, base, "bank_txns", ["batch_no"]).agg(F.max("batch_no")).first()[0]
-    home = _home(spark, base, "timeline-upsert")
-    os.makedirs(home, exist_ok=True)
-    manifest = _read_manifest(home)
-    if manifest is None:
-        # The stored table starts as the timeline of every batch before ``batch``.
-        before = timeline.monthly_timeline(clean_ledger(spark, base, batch - 1), sort=False)
-        root = os.path.join(home, f"initial-{uuid.uuid4().hex[:12]}")
-        write_parquet(before.withColumn(GROUP, account_group(groups)), root, partition_by=[GROUP])
-        folders = {str(g): os.path.join(root, f"{GROUP}={g}") for g in range(groups)}
-        manifest = {
-            "groups": {g: (p if os.path.isdir(p) else None) for g, p in folders.items()},
-            "merged_below": batch,
-            "merged": [],
-        }
-        _write_manifest(home, manifest)
-    if batch >= manifest["merged_below"] and batch not in manifest["merged"]:
-        history = clean_ledger(spark, base, batch)
-        tx_b = read_table(spark, base, "bank_txns").filter(F.col("batch_no") == batch)
-        batch_rows = ledger.clean_ledger(tx_b, read_table(spark, base, "txn_details"))
-        touched = sorted(r[GROUP] for r in batch_rows.select(account_group(groups).alias(GROUP)).distinct().collect())
-        stored = _stored(spark, manifest).withColumn(GROUP, account_group(groups))
-        stored_touched = stored.filter(F.col(GROUP).isin(touched)).drop(GROUP)
-        merged = upsert_batch(stored_touched, history, batch_rows).withColumn(GROUP, account_group(groups))
-        root = os.path.join(home, f"batch{batch}-{uuid.uuid4().hex[:12]}")
-        write_parquet(merged, root, partition_by=[GROUP])
-        new_groups = dict(manifest["groups"])
-        for g in touched:
-            p = os.path.join(root, f"{GROUP}={g}")
-            new_groups[str(g)] = p if os.path.isdir(p) else None
-        manifest = {"groups": new_groups, "merged_below": manifest["merged_below"], "merged": manifest["merged"] + [batch]}
-        _write_manifest(home, manifest)
-    return _stored(spark, manifest).select(*timeline.TIMELINE_COLUMNS).orderBy(*timeline.KEY)
+    tx = read_table(spark, base, "bank_txns")
+    # One row per delivery.
+    sizes = {r["batch_no"]: r["count"] for r in tx.groupBy("batch_no").count().collect()}
+    batch = max(sizes) if batch is None else batch
+    rows_until = lambda last: sum(n for b, n in sizes.items() if b <= last)
+    home = f"{_home(spark, base, 'timeline-upsert')}/groups-{groups}"
+    current = pointers.current(spark, home)
+    versions = json.loads(current) if current else []
+    usable = [v for v in versions if v["last"] <= batch and v["rows"] == rows_until(v["last"])]
+    if usable:
+        version = max(usable, key=lambda v: v["last"])
+    else:
+        root, schema = _write_groups(timeline.monthly_timeline(clean_ledger(spark, base, batch - 1), sort=False), home, groups)
+        version = {"last": batch - 1, "rows": rows_until(batch - 1), "groups": {str(g): root for g in range(groups)}, "schema": schema}
+        versions.append(version)
+    if version["last"] < batch:
+        new = tx.filter(F.col("batch_no").between(version["last"] + 1, batch))
+        new_rows = ledger.clean_ledger(new, read_table(spark, base, "txn_details"))
+        touched = [r[GROUP] for r in new_rows.select(account_group(groups).alias(GROUP)).distinct().collect()]
+        stored = _stored(spark, version).filter(F.col(GROUP).isin(touched)).drop(GROUP)
+        root, schema = _write_groups(upsert_batch(stored, clean_ledger(spark, base, batch), new_rows), home, groups)
+        moved = {str(g): root for g in touched}
+        version = {"last": batch, "rows": rows_until(batch), "groups": version["groups"] | moved, "schema": schema}
+        versions.append(version)
+        pointers.publish(spark, home, json.dumps(versions))
+    return _stored(spark, version).select(*timeline.TIMELINE_COLUMNS).orderBy(*timeline.KEY)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from muletrace.operators import detection, ledger, timeline
 from muletrace.sources.sinks import new_work_path, stage, write_account_buckets, write_csv, write_parquet
-from muletrace.sources.tables import normalise_prediction_columns, read_table
+from muletrace.sources.tables import read_scores, read_table
 
 
 # ---------------------------------------------------------------- inputs
@@ -39,8 +39,8 @@ def valid_enriched(spark: SparkSession, base: str) -> DataFrame:
     return ledger.valid_enriched_ledger(txns(spark, base), details(spark, base))
 
 
-def clean_staged(spark: SparkSession, base: str) -> DataFrame:
-    """The clean ledger written once to the shared folder and read back.
+def clean_staged(spark: SparkSession, base: str, accounts: DataFrame | None = None) -> DataFrame:
+    """The clean ledger, of some accounts or all, written once to the shared folder and read back.
 
     The timeline's parts (grouped measures, distinct counts, day measures)
     each prune different columns, so Spark cannot reuse one exchange for
@@ -48,11 +48,21 @@ def clean_staged(spark: SparkSession, base: str) -> DataFrame:
     the pipeline, would run once per part.  Writing the joined rows once also
     cuts the lineage back to the raw batches.
     """
-    return stage(clean(spark, base), "clean_ledger_rows", new_work_path(spark, "clean_ledger_rows"))
+    tx = txns(spark, base)
+    if accounts is not None:
+        tx = tx.join(accounts.select("account_id").distinct(), "account_id", "left_semi")
+    rows = ledger.clean_ledger(tx, details(spark, base))
+    return stage(rows, "clean_ledger_rows", new_work_path(spark, "clean_ledger_rows"))
 
 
-def timeline_df(spark: SparkSession, base: str, sort: bool = False) -> DataFrame:
-    return timeline.monthly_timeline(clean_staged(spark, base), sort=sort)
+def clean_without_extension(spark: SparkSession, base: str) -> DataFrame:
+    """The clean ledger for measures that need no extension column, straight from the ledger."""
+    return ledger.clean_ledger(txns(spark, base), None)
+
+
+def timeline_df(spark: SparkSession, base: str, sort: bool = False, accounts: DataFrame | None = None) -> DataFrame:
+    """The monthly timeline, of some accounts or all; each account's values depend on its own rows only."""
+    return timeline.monthly_timeline(clean_staged(spark, base, accounts), sort=sort)
 
 
 # ---------------------------------------------------------------- ledger and timeline
@@ -77,21 +87,21 @@ def monthly_timeline(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).orderBy(*timeline.KEY)
 
 
-def _block(columns: tuple[str, ...]):
+def _block(columns: tuple[str, ...], rows=clean_staged):
     def job(spark: SparkSession, base: str) -> DataFrame:
-        return timeline.timeline_block(clean_staged(spark, base), columns)
+        return timeline.timeline_block(rows(spark, base), columns)
 
     return job
 
 
-monthly_volume = _block(timeline.VOLUME)
-monthly_flows = _block(timeline.FLOWS)
-monthly_counterparties = _block(timeline.COUNTERPARTIES)
-monthly_patterns = _block(timeline.PATTERNS)
-monthly_activity = _block(timeline.ACTIVITY)
+monthly_volume = _block(timeline.VOLUME, clean_without_extension)
+monthly_flows = _block(timeline.FLOWS, clean_without_extension)
+monthly_counterparties = _block(timeline.COUNTERPARTIES, clean_without_extension)
+monthly_patterns = _block(timeline.PATTERNS, clean_without_extension)
+monthly_activity = _block(timeline.ACTIVITY, clean_without_extension)
 monthly_channel_mix = _block(timeline.CHANNEL_MIX)
 monthly_geo = _block(timeline.GEO)
-monthly_daily_peaks = _block(timeline.DAILY_PEAKS)
+monthly_daily_peaks = _block(timeline.DAILY_PEAKS, clean_without_extension)
 monthly_balance = _block(timeline.BALANCE)
 monthly_ip_changes = _block(timeline.IP_CHANGES)
 
@@ -100,7 +110,7 @@ def passthrough_account_months(spark: SparkSession, base: str) -> DataFrame:
     """Account-months ranked by how much incoming money leaves again."""
     cols = ("monthly_txn_count", "monthly_total_amount", "monthly_credit", "monthly_debit", "monthly_net_flow",
             "monthly_passthrough_ratio")
-    return timeline.timeline_block(clean_staged(spark, base), cols).orderBy(
+    return timeline.timeline_block(clean_without_extension(spark, base), cols).orderBy(
         F.desc("monthly_passthrough_ratio"), F.desc("monthly_total_amount"), "account_id", "year_month"
     )
 
@@ -112,7 +122,7 @@ def balance_exceptions(spark: SparkSession, base: str) -> DataFrame:
 def monthly_account_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Portfolio activity per month, from the monthly timeline."""
     tl = timeline.timeline_block(
-        clean_staged(spark, base),
+        clean_without_extension(spark, base),
         ("monthly_txn_count", "monthly_total_amount", "monthly_structuring_count", "monthly_night_txn_count",
          "monthly_passthrough_ratio", "monthly_credit", "monthly_debit"),
     )
@@ -136,7 +146,7 @@ def monthly_account_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 def predictions(spark: SparkSession, base: str) -> DataFrame:
     """The upstream scores, validated: headers normalised, NaN and junk scores as null."""
-    return normalise_prediction_columns(read_table(spark, base, "mule_scores"))
+    return read_scores(spark, base)
 
 
 def read_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -149,7 +159,7 @@ def mule_timeline(spark: SparkSession, base: str) -> DataFrame:
     Detection reads these rows several times (feature maxima, baselines,
     windows); storing them cuts the lineage back to the ledger.
     """
-    rows = detection.flagged_timeline(timeline_df(spark, base), predictions(spark, base))
+    rows = timeline_df(spark, base, accounts=detection.mule_accounts(predictions(spark, base)))
     return stage(rows, "mule_timeline", new_work_path(spark, "mule_timeline"))
 
 
@@ -191,11 +201,11 @@ def top_suspects(spark: SparkSession, base: str) -> DataFrame:
 def explain_accounts(spark: SparkSession, base: str, accounts: DataFrame | None = None) -> DataFrame:
     preds = predictions(spark, base)
     chosen = accounts if accounts is not None else detection.mule_accounts(preds)
-    return detection.explain_accounts(timeline_df(spark, base), chosen)
+    return detection.explain_accounts(timeline_df(spark, base, accounts=chosen), chosen)
 
 
 def mules_without_timeline(spark: SparkSession, base: str) -> DataFrame:
-    return detection.missing_from_timeline(predictions(spark, base), clean(spark, base))
+    return detection.missing_from_timeline(predictions(spark, base), clean_without_extension(spark, base))
 
 
 def build_submission(spark: SparkSession, base: str) -> DataFrame:

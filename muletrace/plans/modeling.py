@@ -82,11 +82,11 @@ def _model_dir(spark: SparkSession, base: str, name: str) -> str:
 
 
 def _publish(spark: SparkSession, base: str, name: str, path: str) -> None:
-    pointers.publish(_model_home(spark, base, name), path)
+    pointers.publish(spark, _model_home(spark, base, name), path)
 
 
 def _current_model(spark: SparkSession, base: str, name: str) -> str | None:
-    return pointers.current(_model_home(spark, base, name))
+    return pointers.current(spark, _model_home(spark, base, name))
 
 
 def _feature_list(table: DataFrame) -> list[str]:

@@ -2,37 +2,29 @@
 
 A version is published by creating a new pointer file whose name sorts after
 every earlier one (nanosecond time, then a random suffix); readers take the
-last name.  The pointer is written under a temporary name and renamed to its
-final, new name, so a reader never sees a half-written pointer, and no file of
-an earlier run is replaced or removed.
+last name.  No file of an earlier run is replaced or removed.
 """
 
 from __future__ import annotations
 
-import glob
-import os
 import time
 import uuid
 
+from pyspark.sql import SparkSession
+
+from muletrace.sources import files
+
 PREFIX = "CURRENT-"
 
 
-def publish(home: str, target: str) -> None:
-    os.makedirs(home, exist_ok=True)
-    name = f"{PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    tmp = os.path.join(home, f".{name}.tmp")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(target)
-    os.rename(tmp, os.path.join(home, name))
+def publish(spark: SparkSession, home: str, target: str) -> None:
+    files.write_text(spark, f"{home}/{PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", target)
 
 
-def current(home: str) -> str | None:
-    names = sorted(glob.glob(os.path.join(home, f"{PREFIX}*")))
-    if not names:
-        return None
-    with open(names[-1], encoding="utf-8") as fh:
-        return fh.read().strip()
+def current(spark: SparkSession, home: str) -> str | None:
+    names = [n for n in files.names(spark, home) if n.startswith(PREFIX)]
+    return files.read_text(spark, f"{home}/{names[-1]}").strip() if names else None
 
 
 def new_version(home: str, prefix: str = "v") -> str:
-    return os.path.join(home, f"{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    return f"{home}/{prefix}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

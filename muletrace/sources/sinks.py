@@ -8,13 +8,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from muletrace.sources import files
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only a local session without one gets a fresh temporary folder, which is
-    then recorded in the session; on a cluster the setting is required.
+    then the context's; on a cluster the setting is required.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -27,8 +29,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="muletrace-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return sc.getCheckpointDir()
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
@@ -89,7 +90,7 @@ def stage(df: DataFrame, name: str, path: str | None = None, reuse: bool = False
     if path is None:
         df.createOrReplaceTempView(name)
         return spark.table(name)
-    done = os.path.exists(os.path.join(path, "_SUCCESS"))
+    done = files.exists(spark, f"{path}/_SUCCESS")
     if not (reuse and done):
         write_parquet(df, path)
     out = spark.read.parquet(path)

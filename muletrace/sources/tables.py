@@ -139,6 +139,11 @@ def normalise_prediction_columns(df: DataFrame) -> DataFrame:
     return renamed.select(F.col("account_id").cast("string").alias("account_id"), nan_to_null(score).alias("is_mule"))
 
 
+def read_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The upstream mule scores; headers are normalised before they are checked."""
+    return normalise_prediction_columns(read_batches(spark, table_path(base_dir, "mule_scores")))
+
+
 def read_predictions(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read a predictions file (CSV with a header, or Parquet) and validate it."""
     if not _matches(path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from muletrace.operators import timeline
 from muletrace.plans import incremental, jobs
+from muletrace.sources import pointers, sinks
 
 
 def _rows(df):
@@ -33,7 +34,7 @@ def test_resume_after_stop_equals_plain_build(spark, data_dir, tmp_path):
 
     done = [g for g in range(4) if marker(g)]
     assert len(done) == 2
-    assert incremental.current_version(home) is None
+    assert pointers.current(spark, home) is None
     stamps = {g: (marker(g), os.path.getmtime(marker(g))) for g in done}
     published = incremental.build_timeline_groups(spark, clean, home, groups=4)
     for g in done:
@@ -62,3 +63,30 @@ def test_batch_upsert_equals_timeline_up_to_batch(spark, data_dir):
 def test_resume_job_equals_monthly_timeline(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     assert _rows(incremental.monthly_timeline_resume(spark, base)) == _rows(jobs.monthly_timeline(spark, base))
+
+
+def test_skipped_earlier_and_new_deliveries(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.001")
+    tx = spark.read.parquet(f"{source}/bank_txns.parquet")
+    batches = sorted(r[0] for r in tx.select("batch_no").distinct().collect())
+    base = f"{tmp_path}/bank"
+    spark.read.parquet(f"{source}/txn_details.parquet").write.parquet(f"{base}/txn_details.parquet")
+    tx.filter(F.col("batch_no") <= batches[20]).write.parquet(f"{base}/bank_txns.parquet")
+    until = lambda b: _rows(timeline.monthly_timeline(incremental.clean_ledger(spark, base, b)))
+    for at in (10, 15, 12):
+        assert _rows(incremental.timeline_batch_upsert(spark, base, batch=batches[at])) == until(batches[at])
+    first = incremental.monthly_timeline_resume(spark, base).count()
+    tx.filter(F.col("batch_no") > batches[20]).write.mode("append").parquet(f"{base}/bank_txns.parquet")
+    again = incremental.monthly_timeline_resume(spark, base)
+    assert again.count() > first and _rows(again) == until(batches[-1])
+
+
+def test_stored_tables_take_a_uri(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    for module in (sinks, incremental):
+        monkeypatch.setattr(module, "shared_dir", lambda _: f"file://{tmp_path}/shared")
+    base = os.path.join(data_dir, "sf0.001")
+    expected = _rows(jobs.monthly_timeline(spark, base))
+    assert _rows(incremental.timeline_batch_upsert(spark, base)) == expected
+    assert _rows(incremental.monthly_timeline_resume(spark, base)) == expected
+    assert os.listdir(tmp_path) == ["shared"]
