@@ -223,9 +223,8 @@ def train_prepared_model(spark: SparkSession, base: str, preset: BoostingPreset
     table = _labelled_with_split(spark, base, model_table_recipe_b(spark, base))
     cats = preparation.categorical_columns(table, ("split",))
     nums = [c for c in preparation.numeric_columns(table, ("split",))]
-    table = model.fill_unknown(table, cats).withColumns({c: F.col(c).cast("double") for c in nums})
     train = model.sized_for_training(model.with_ratio_weight(table.filter(F.col("split") == "train")))
-    pipe = model.prepared_pipeline(nums, cats, preset, rounds, learning_rate).fit(train)
+    pipe = model.fit_prepared(train, nums, cats, preset, rounds, learning_rate)
     path = model.save(pipe, _model_dir(spark, base, "mule_pipeline"))
     _publish(spark, base, "mule_pipeline", path)
     reloaded = model.load_pipeline(path)
@@ -234,6 +233,20 @@ def train_prepared_model(spark: SparkSession, base: str, preset: BoostingPreset
     return test.select(ACCT, F.col(LABEL).cast("int").alias(LABEL), "probability", "prediction")
 
 
+def score_prepared_model(spark: SparkSession, base: str) -> DataFrame:
+    """Score the scoring list with the saved one-object model (trained first when absent) and write its submission file."""
+    if _current_model(spark, base, "mule_pipeline") is None:
+        train_prepared_model(spark, base)
+    fitted = model.load_pipeline(_current_model(spark, base, "mule_pipeline"))
+    scoring = read_table(spark, base, "scoring_accounts", [ACCT])
+    rows = scoring.join(model_table_recipe_b(spark, base), ACCT, "left")
+    out = model.scored(fitted, model.aligned(fitted, rows, (ACCT,))).select(ACCT, F.col("probability").alias(LABEL))
+    out = stage(out, "prepared_scores", new_work_path(spark, "prepared_scores"))
+    empty = F.lit(None).cast("string")
+    write_csv(out.select(ACCT, LABEL, empty.alias("suspicious_start"), empty.alias("suspicious_end")), new_work_path(spark, "prepared_submission"))
+    return out
+
+
 def mule_case_report(spark: SparkSession, base: str) -> DataFrame:
     """Investigator report per flagged account, from the detection windows and account sources."""
     from muletrace.plans import jobs
