@@ -5,71 +5,55 @@ map on one task: a collection account with a large share of the ledger, or a
 product family covering a third of all accounts, would need that whole map
 in memory.  ``exact_median`` instead:
 
-1. takes per group the row count and two approximate quantiles just below
-   and just above the middle (``percentile_approx``: a bounded sketch whose
-   partial results merge across tasks);
-2. counts rows below the lower bound and keeps only rows between the bounds,
-   a small slice around the middle (about ``4 / accuracy`` of the group);
-3. ranks that slice per group and picks the middle row(s) by rank.
-
-The result equals the exact median (mean of the two middle values for an even
-count).  Groups whose bounds fail to enclose the middle ranks are recomputed
-with the plain exact aggregate; with the sketch's rank guarantee this does
-not happen, it only guards the result.
+1. counts rows per (group, value), so a repeated value is one row from then on;
+2. sums those counts per (group, bin), where a value's bin is the value rounded
+   to ten significant bits: at most 512 bins for each doubling of the values;
+3. finds the bins that hold the middle ranks from running totals over the bins,
+   and ranks only the values of those bins.
+
+Rows are grouped and joined by value or bin, never by group alone, so a busy
+group is spread over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, out: str, accuracy: int = 10000) -> DataFrame:
+def _bin(x: Column) -> Column:
+    """``x`` rounded to ten significant bits; never decreases when ``x`` grows."""
+    scaled = x * F.lit(float(2**43 + 1))
+    return F.when(F.abs(x) < 1e290, scaled - (scaled - x)).otherwise(x)
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
     """One row per group of ``keys`` with at least one non-null ``value``: the exact median as ``out``.
 
     A null key value is a group of its own.
     """
-    x = F.col(value).cast("double")
-    # Non-null surrogate keys, so that groups with a null key survive the joins below.
-    sur = [f"_s{i}" for i in range(len(keys))]
-    surrogate = {
-        s_: F.concat(F.col(k).isNull().cast("int").cast("string"), F.coalesce(F.col(k).cast("string"), F.lit("")))
-        for s_, k in zip(sur, keys)
-    }
-    v = (
-        df.select(*keys, x.alias("_v"))
-        .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-        .withColumns(surrogate)
-    )
-    half = 2.0 / accuracy
-    stats = v.groupBy(*sur).agg(
-        *[F.first(k).alias(k) for k in keys],
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - half), min(1.0, 0.5 + half)], accuracy).alias("_q"),
-    ).select(*sur, *keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    # 0-based ranks of the middle row(s).
-    stats = stats.withColumns({"_k1": F.floor((F.col("_n") - 1) / 2), "_k2": F.ceil((F.col("_n") - 1) / 2)})
-    tagged = v.drop(*keys).join(stats.drop(*keys), sur)
-    below = tagged.groupBy(*sur).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    middle = tagged.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    ranked = middle.join(below, sur).withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*sur).orderBy("_v")) - 1 + F.col("_below")
-    )
-    mid = (F.col("_r") == F.col("_k1")) | (F.col("_r") == F.col("_k2"))
-    picked = ranked.groupBy(*sur).agg(
-        F.avg(F.when(mid, F.col("_v"))).alias(out),
-        F.count_if(mid).alias("_hits"),
-        F.first("_k1").alias("_k1"),
-        F.first("_k2").alias("_k2"),
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).filter("_v IS NOT NULL AND NOT isnan(_v)")
+    counts = rows.groupBy(*keys, "_v").agg(F.count("*").alias("_n")).withColumn("_bin", _bin(F.col("_v")))
+    group = Window.partitionBy(*keys)
+    bins = (
+        counts.groupBy(*keys, "_bin").agg(F.sum("_n").alias("_held"))
+        .withColumn("_before", F.sum("_held").over(group.orderBy("_bin")) - F.col("_held"))
+        .withColumn("_all", F.sum("_held").over(group))
+        # 0-based ranks of the middle rows; both are the same for an odd count.
+        .withColumns({"_low": F.expr("(_all - 1) div 2"), "_high": F.expr("_all div 2")})
+        .filter("_before <= _high AND _before + _held > _low")
+        .select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_bin").alias("_middle"), "_before", "_low", "_high")
     )
-    ok = picked.filter(F.col("_hits") == F.when(F.col("_k1") == F.col("_k2"), 1).otherwise(2)).select(*sur, out)
-    # Guard: groups whose slice missed a middle rank fall back to the plain exact median.
-    missed = stats.select(*sur).join(ok.select(*sur), sur, "left_anti")
-    fallback = v.join(missed, sur, "left_semi").groupBy(*sur).agg(F.median("_v").alias(out))
-    return stats.select(*sur, *keys).join(ok.unionByName(fallback), sur).select(*keys, out)
+    same = F.col("_bin") == F.col("_middle")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_bin").orderBy("_v"))
+    ranked = counts.join(bins, same).withColumn("_upto", upto)
+    at = lambda rank: F.sum(F.when((F.col(rank) < F.col("_upto")) & (F.col(rank) >= F.col("_upto") - F.col("_n")), F.col("_v")))
+    return ranked.groupBy(*keys).agg(((at("_low") + at("_high")) / 2).alias(out))
 
 
-def exact_median_all(df: DataFrame, value: str, out: str, accuracy: int = 10000) -> DataFrame:
+def exact_median_all(df: DataFrame, value: str, out: str) -> DataFrame:
     """The exact median over all rows as a one-row DataFrame (null when there is no value)."""
-    med = exact_median(df.withColumn("_all", F.lit(0)), ["_all"], value, out, accuracy)
-    return df.sparkSession.range(1).select(F.lit(0).alias("_all")).join(med, "_all", "left").select(out)
+    med = exact_median(df.withColumn("_all_rows", F.lit(0)), ["_all_rows"], value, out)
+    return df.sparkSession.range(1).select(F.lit(0).alias("_all_rows")).join(med, "_all_rows", "left").select(out)

@@ -39,8 +39,9 @@ def _with_buckets(v: DataFrame) -> DataFrame:
 
 
 def activity_counts(v: DataFrame) -> DataFrame:
-    return v.groupBy(ACCT).agg(
-        F.count(F.lit(1)).alias("total_transactions"),
+    """Rows and distinct codes, counted over the few pairs of codes that an account uses."""
+    return v.groupBy(ACCT, "mcc_code", "channel").agg(F.count("*").alias("n")).groupBy(ACCT).agg(
+        F.sum("n").alias("total_transactions"),
         F.count_distinct("mcc_code").alias("unique_mcc_count"),
         F.count_distinct("channel").alias("unique_channel_count"),
     )
@@ -245,12 +246,18 @@ def rapid_passthrough(v: DataFrame) -> DataFrame:
 
 
 def counterparty_stats(v: DataFrame) -> DataFrame:
-    cp = F.col("counterparty_id")
-    g = v.groupBy(ACCT).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_distinct(cp).alias("unique_counterparty_count"),
-        F.count_distinct(F.when(F.col("txn_type") == "C", cp)).alias("unique_credit_counterparty_count"),
-        F.count_distinct(F.when(F.col("txn_type") == "D", cp)).alias("unique_debit_counterparty_count"),
+    """Distinct counterparties, counted over one row per (account, counterparty)."""
+    known = F.col("counterparty_id").isNotNull()
+    pairs = v.groupBy(ACCT, "counterparty_id").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("txn_type") == "C").alias("c"),
+        F.count_if(F.col("txn_type") == "D").alias("d"),
+    )
+    g = pairs.groupBy(ACCT).agg(
+        F.sum("n").alias("_n"),
+        F.count("counterparty_id").alias("unique_counterparty_count"),
+        F.count_if(known & (F.col("c") > 0)).alias("unique_credit_counterparty_count"),
+        F.count_if(known & (F.col("d") > 0)).alias("unique_debit_counterparty_count"),
     )
     return g.select(
         ACCT,

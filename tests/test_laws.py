@@ -106,8 +106,12 @@ def test_exact_median_matches_brute_force(spark):
     rows = [("hot", float(rnd.randint(0, 5000))) for _ in range(40000)]
     rows += [(None, float(v)) for v in (5, 1, 3, 3)]
     rows += [("one", 7.0), ("two", 1.0), ("two", 4.0), ("nulls", None)]
+    # One value holds most rows of its group; values of both signs lie close together or far apart.
+    rows += [("fee", 0.0)] * 3000 + [("fee", rnd.uniform(-1, 1)) for _ in range(2000)]
+    rows += [("wide", rnd.choice((-1, 1)) * 10 ** rnd.uniform(-9, 300)) for _ in range(1001)]
+    rows += [("near", 1000 + i * 1e-7) for i in range(500)]
     df = spark.createDataFrame(rows, "k string, x double")
-    got = {r["k"]: r["m"] for r in exact_median(df, ["k"], "x", "m", accuracy=1000).collect()}
+    got = {r["k"]: r["m"] for r in exact_median(df, ["k"], "x", "m").collect()}
     groups = {}
     for k, x in rows:
         if x is not None:
