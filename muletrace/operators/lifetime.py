@@ -35,6 +35,23 @@ def _with_buckets(v: DataFrame) -> DataFrame:
     )
 
 
+def measured(v: DataFrame, *blocks) -> DataFrame:
+    """The columns of several blocks, one row per account, from one pass over the rows.
+
+    A block returns its aggregates and the columns computed from them, each by name.
+    """
+    found = [block() for block in blocks]
+    aggregates = {name: value for parts, _ in found for name, value in parts.items()}
+    columns = {name: value for _, outputs in found for name, value in outputs.items()}
+    rows = v.groupBy(ACCT).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return rows.select(ACCT, *[value.alias(name) for name, value in columns.items()])
+
+
+def _as_is(**aggregates: F.Column):
+    """A block whose aggregates are its columns."""
+    return aggregates, {name: F.col(name) for name in aggregates}
+
+
 # ------------------------------------------------------------------ activity and categories
 
 
@@ -114,40 +131,46 @@ def category_diversity(v: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ amounts and timing
 
 
-def amount_stats(v: DataFrame) -> DataFrame:
-    """Sum, mean, extremes and population deviation in one aggregate; the exact median by rank slice."""
-    a = F.col("amount")
-    g = v.groupBy(ACCT).agg(
-        F.sum(a).alias("total_transaction_amount"),
-        F.avg(a).alias("avg_transaction_amount"),
-        F.max(a).alias("max_transaction_amount"),
-        F.min(a).alias("min_transaction_amount"),
-        F.stddev_pop(a).alias("std_transaction_amount"),
+def _amounts():
+    return _as_is(
+        total_transaction_amount=F.sum("amount"),
+        avg_transaction_amount=F.avg("amount"),
+        max_transaction_amount=F.max("amount"),
+        min_transaction_amount=F.min("amount"),
+        std_transaction_amount=F.stddev_pop("amount"),
     )
-    return g.join(exact_median(v, [ACCT], "amount", "median_transaction_amount"), ACCT, "left")
 
 
-def credit_debit_stats(v: DataFrame) -> DataFrame:
+def median_amount(v: DataFrame) -> DataFrame:
+    return exact_median(v, [ACCT], "amount", "median_transaction_amount")
+
+
+def amount_stats(v: DataFrame) -> DataFrame:
+    """Sum, mean, extremes, population deviation and exact median of the amounts."""
+    return measured(v, _amounts).join(median_amount(v), ACCT, "left")
+
+
+def _credit_debit():
     is_c, is_d = F.col("txn_type") == "C", F.col("txn_type") == "D"
-    g = v.groupBy(ACCT).agg(
-        F.coalesce(F.sum(F.when(is_c, F.col("amount"))), F.lit(0.0)).alias("total_credit_amount"),
-        F.coalesce(F.sum(F.when(is_d, F.col("amount"))), F.lit(0.0)).alias("total_debit_amount"),
-        F.max(F.when(is_c, F.col("amount"))).alias("max_credit_amount"),
-        F.max(F.when(is_d, F.col("amount"))).alias("max_debit_amount"),
-        F.count_if(is_c).alias("_c"),
-        F.count_if(is_d).alias("_d"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    return g.select(
-        ACCT,
-        "total_credit_amount",
-        "total_debit_amount",
-        "max_credit_amount",
-        "max_debit_amount",
-        ratio(F.col("total_credit_amount"), F.col("total_debit_amount")).alias("credit_debit_ratio"),
-        (F.col("_c") / F.col("_n")).alias("credit_ratio"),
-        (F.col("_d") / F.col("_n")).alias("debit_ratio"),
-    )
+    aggregates = {
+        "total_credit_amount": F.coalesce(F.sum(F.when(is_c, F.col("amount"))), F.lit(0.0)),
+        "total_debit_amount": F.coalesce(F.sum(F.when(is_d, F.col("amount"))), F.lit(0.0)),
+        "max_credit_amount": F.max(F.when(is_c, F.col("amount"))),
+        "max_debit_amount": F.max(F.when(is_d, F.col("amount"))),
+        "_credits": F.count_if(is_c),
+        "_debits": F.count_if(is_d),
+        "_n": F.count("*"),
+    }
+    amounts = {name: F.col(name) for name in aggregates if not name.startswith("_")}
+    return aggregates, amounts | {
+        "credit_debit_ratio": ratio(F.col("total_credit_amount"), F.col("total_debit_amount")),
+        "credit_ratio": F.col("_credits") / F.col("_n"),
+        "debit_ratio": F.col("_debits") / F.col("_n"),
+    }
+
+
+def credit_debit_stats(v: DataFrame) -> DataFrame:
+    return measured(v, _credit_debit)
 
 
 def transaction_gaps(v: DataFrame) -> DataFrame:
@@ -170,17 +193,19 @@ def transaction_gaps(v: DataFrame) -> DataFrame:
     return inner.unionByName(boundary).select(ACCT, (F.col("_us") / F.lit(1e6)).alias("gap_seconds"))
 
 
+def _mean_gap():
+    aggregates = {"_n": F.count("*"), "_span": F.expr("timestampdiff(MICROSECOND, min(ts), max(ts))")}
+    mean = F.when(F.col("_n") > 1, F.col("_span") / F.lit(1e6) / (F.col("_n") - 1))
+    return aggregates, {"avg_time_between_txn_sec": mean}
+
+
+def median_gap(v: DataFrame) -> DataFrame:
+    return exact_median(transaction_gaps(v), [ACCT], "gap_seconds", "median_time_between_txn_sec")
+
+
 def interarrival_stats(v: DataFrame) -> DataFrame:
     """Mean gap = (last - first) / (rows - 1); exact median over the gap rows."""
-    span = v.groupBy(ACCT).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr("timestampdiff(MICROSECOND, min(ts), max(ts))").alias("_span"),
-    )
-    mean = span.select(
-        ACCT, F.when(F.col("_n") > 1, F.col("_span") / F.lit(1e6) / (F.col("_n") - 1)).alias("avg_time_between_txn_sec")
-    )
-    med = exact_median(transaction_gaps(v), [ACCT], "gap_seconds", "median_time_between_txn_sec")
-    return mean.join(med, ACCT, "left")
+    return measured(v, _mean_gap).join(median_gap(v), ACCT, "left")
 
 
 def burst_peaks(v: DataFrame) -> DataFrame:
@@ -198,38 +223,35 @@ def burst_peaks(v: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.join(b, ACCT), peaks)
 
 
-def transaction_velocity(v: DataFrame) -> DataFrame:
-    """rows / (span + 1) with spans counted in calendar boundaries crossed."""
+def _velocity():
     sec = epoch_seconds("ts")
-    g = v.groupBy(ACCT).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("ts").alias("_f"),
-        F.max("ts").alias("_l"),
-        F.min(sec).alias("_fs"),
-        F.max(sec).alias("_ls"),
-    )
-    hours = F.floor(F.col("_ls") / 3600) - F.floor(F.col("_fs") / 3600)
-    days = F.datediff(F.to_date("_l"), F.to_date("_f"))
+    aggregates = {"_n": F.count("*"), "_first": F.min("ts"), "_last": F.max("ts"), "_first_sec": F.min(sec), "_last_sec": F.max(sec)}
+    hours = F.floor(F.col("_last_sec") / 3600) - F.floor(F.col("_first_sec") / 3600)
+    days = F.datediff(F.to_date("_last"), F.to_date("_first"))
     weeks = F.floor(days / 7)
-    months = (F.year("_l") - F.year("_f")) * 12 + (F.month("_l") - F.month("_f"))
+    months = (F.year("_last") - F.year("_first")) * 12 + (F.month("_last") - F.month("_first"))
     n = F.col("_n").cast("double")
-    return g.select(
-        ACCT,
-        (n / (hours + 1)).alias("avg_txn_per_hr"),
-        (n / (days + 1)).alias("avg_txn_per_day"),
-        (n / (weeks + 1)).alias("avg_txn_per_week"),
-        (n / (months + 1)).alias("avg_txn_per_month"),
-    )
+    return aggregates, {
+        "avg_txn_per_hr": n / (hours + 1),
+        "avg_txn_per_day": n / (days + 1),
+        "avg_txn_per_week": n / (weeks + 1),
+        "avg_txn_per_month": n / (months + 1),
+    }
 
 
-def day_night_rates(v: DataFrame) -> DataFrame:
+def transaction_velocity(v: DataFrame) -> DataFrame:
+    """rows / (span + 1) with spans counted in calendar boundaries crossed."""
+    return measured(v, _velocity)
+
+
+def _day_night():
     h = F.hour("ts")
-    g = v.groupBy(ACCT).agg(
-        F.count_if(h.between(0, 6)).alias("_night"), F.count_if(h.between(7, 22)).alias("_day"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    return g.select(ACCT, (F.col("_night") / F.col("_n")).alias("night_txn_rate"),
-                    (F.col("_day") / F.col("_n")).alias("day_txn_rate"))
+    aggregates = {"_night": F.count_if(h.between(0, 6)), "_daytime": F.count_if(h.between(7, 22)), "_n": F.count("*")}
+    return aggregates, {"night_txn_rate": F.col("_night") / F.col("_n"), "day_txn_rate": F.col("_daytime") / F.col("_n")}
+
+
+def day_night_rates(v: DataFrame) -> DataFrame:
+    return measured(v, _day_night)
 
 
 def rapid_passthrough(v: DataFrame) -> DataFrame:
@@ -299,12 +321,13 @@ def geo_coverage(ve: DataFrame) -> DataFrame:
     )
 
 
+def _geo_spread():
+    aggregates = {"_south": F.min("latitude"), "_west": F.min("longitude"), "_north": F.max("latitude"), "_east": F.max("longitude")}
+    return aggregates, {"geo_bbox_km": haversine_km(*[F.col(side) for side in aggregates])}
+
+
 def geo_spread(ve: DataFrame) -> DataFrame:
-    g = ve.groupBy(ACCT).agg(
-        F.min("latitude").alias("a"), F.min("longitude").alias("b"),
-        F.max("latitude").alias("c"), F.max("longitude").alias("d"),
-    )
-    return g.select(ACCT, haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("geo_bbox_km"))
+    return measured(ve, _geo_spread)
 
 
 def ip_concentration(ve: DataFrame) -> DataFrame:
@@ -353,74 +376,74 @@ def atm_deposit_stats(ve: DataFrame) -> DataFrame:
     )
 
 
-def balance_stats(ve: DataFrame) -> DataFrame:
+def _balances():
     bal = F.col("balance_after_transaction")
-    return ve.groupBy(ACCT).agg(
-        F.avg(bal).alias("avg_balance"),
-        F.min(bal).alias("min_balance"),
-        F.max(bal).alias("max_balance"),
-        F.avg(F.when(F.col("txn_type") == "C", bal)).alias("avg_balance_credit"),
-        F.avg(F.when(F.col("txn_type") == "D", bal)).alias("avg_balance_debit"),
+    return _as_is(
+        avg_balance=F.avg(bal),
+        min_balance=F.min(bal),
+        max_balance=F.max(bal),
+        avg_balance_credit=F.avg(F.when(F.col("txn_type") == "C", bal)),
+        avg_balance_debit=F.avg(F.when(F.col("txn_type") == "D", bal)),
     )
 
 
-def subtype_mix(ve: DataFrame) -> DataFrame:
+def balance_stats(ve: DataFrame) -> DataFrame:
+    return measured(ve, _balances)
+
+
+def _subtypes():
     sub, part = F.col("transaction_sub_type"), F.col("part_transaction_type")
-    n = F.count(F.lit(1))
 
     def share(cond: F.Column) -> F.Column:
-        return F.count_if(cond) / n
-
-    return ve.groupBy(ACCT).agg(
-        share(sub == "CLT_CASH").alias("clt_cash_ratio"),
-        share(sub == "LOAN").alias("loan_ratio"),
-        share(sub == "NORMAL").alias("normal_ratio"),
-        share(part == "CI").alias("ci_ratio"),
-        share(part == "BI").alias("bi_ratio"),
-        share(part == "IP").alias("ip_ratio"),
-        share(part == "IC").alias("ic_ratio"),
+        return F.count_if(cond) / F.count("*")
+
+    return _as_is(
+        clt_cash_ratio=share(sub == "CLT_CASH"),
+        loan_ratio=share(sub == "LOAN"),
+        normal_ratio=share(sub == "NORMAL"),
+        ci_ratio=share(part == "CI"),
+        bi_ratio=share(part == "BI"),
+        ip_ratio=share(part == "IP"),
+        ic_ratio=share(part == "IC"),
     )
 
 
+def subtype_mix(ve: DataFrame) -> DataFrame:
+    return measured(ve, _subtypes)
+
+
 # ------------------------------------------------------------------ assembly
 
-LEDGER_BLOCKS = (
+#: Blocks that are plain aggregates of an account's rows, taken in one pass.
+PLAIN_BLOCKS = (_amounts, _credit_debit, _mean_gap, _velocity, _day_night, _geo_spread, _balances, _subtypes)
+#: Blocks that group by something else first.
+GROUPED_BLOCKS = (
+    median_amount,
+    median_gap,
     activity_counts,
     most_common_category,
     least_common_category,
     category_at_extreme,
     category_diversity,
-    amount_stats,
-    credit_debit_stats,
-    interarrival_stats,
     burst_peaks,
-    transaction_velocity,
-    day_night_rates,
     rapid_passthrough,
     counterparty_stats,
     counterparty_velocity,
-)
-EXTENSION_BLOCKS = (
     geo_coverage,
-    geo_spread,
     ip_concentration,
     ip_velocity,
     atm_deposit_stats,
-    balance_stats,
-    subtype_mix,
 )
 
 
-def lifetime_features(v: DataFrame, ve: DataFrame) -> DataFrame:
+def lifetime_features(ve: DataFrame) -> DataFrame:
     """All 82 lifetime columns, one row per account with a valid ledger row.
 
-    Blocks are joined on ``account_id``; accounts missing from a block (only
-    ``rapid_passthrough`` drops accounts) get nulls.
+    ``ve`` is read once for all plain aggregates and once or more per grouped
+    block, so pass a stored table.  Accounts missing from a block get nulls.
     """
-    out = activity_counts(v)
-    for block in LEDGER_BLOCKS[1:]:
-        out = out.join(block(v), ACCT, "left")
-    for block in EXTENSION_BLOCKS:
+    out = measured(ve, *PLAIN_BLOCKS)
+    for block in GROUPED_BLOCKS:
         out = out.join(block(ve), ACCT, "left")
     return out
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muletrace.operators import dimensions, encode, impute, lifetime, ledger
+from muletrace.sources.sinks import new_work_path, stage
 from muletrace.sources.tables import read_table
 
 ACCT = "account_id"
@@ -72,8 +73,12 @@ subtype_mix = _extension_job(lifetime.subtype_mix)
 
 
 def lifetime_features(spark: SparkSession, base: str) -> DataFrame:
-    """All lifetime feature blocks side by side, one row per account with a valid ledger row."""
-    return lifetime.lifetime_features(valid(spark, base), valid_enriched(spark, base))
+    """All lifetime feature blocks side by side, one row per account with a valid ledger row.
+
+    The ledger is joined to its extension once, stored, and read back by every block.
+    """
+    rows = stage(valid_enriched(spark, base), "valid_ledger_rows", new_work_path(spark, "valid_ledger_rows"))
+    return lifetime.lifetime_features(rows)
 
 
 def approx_amount_medians(spark: SparkSession, base: str) -> DataFrame:

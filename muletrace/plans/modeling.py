@@ -1,8 +1,8 @@
 """Master table, model tables, splits, and classifier training and scoring jobs.
 
-The master table joins every account-level source once and is written to the
-session's shared folder, so the model tables and the classifiers read it
-back instead of recomputing the lifetime features from the ledger.
+The master table joins every account-level source once and is stored in the
+session's shared folder. As long as the input files stay the same, model tables and
+classifiers read it back instead of recomputing the lifetime features.
 """
 
 from __future__ import annotations
@@ -17,34 +17,43 @@ from pyspark.sql import functions as F
 from muletrace.config import BoostingPreset, ForestPreset
 from muletrace.operators import dimensions, evaluation, model, preparation, resample, split
 from muletrace.plans import features
-from muletrace.sources import pointers
-from muletrace.sources.sinks import new_work_path, shared_dir, stage, write_csv
+from muletrace.sources import files, pointers
+from muletrace.sources.sinks import new_work_path, shared_dir, stage, write_csv, write_parquet
 from muletrace.sources.tables import read_table
 
 ACCT = "account_id"
 LABEL = "is_mule"
+MASTER_SOURCES = (
+    "bank_txns", "txn_details", "bank_accounts", "account_schemes", "branches", "account_holders", "holders",
+    "holder_profiles", "holder_products", "mule_labels", "scoring_accounts",
+)
 # Dropped from the classifier's inputs: freeze status leaks the outcome of an investigation.
 FREEZE_FEATURES = ("account_frozen_flag", "account_status", "freeze_date_days", "unfreeze_date_days")
 
 
 def master_table(spark: SparkSession, base: str) -> DataFrame:
     """One row per account id seen in the account, label or scoring tables."""
-    accounts = read_table(spark, base, "bank_accounts")
+    mark = files.input_mark(*[read_table(spark, base, name) for name in MASTER_SOURCES])
+    home = f"{shared_dir(spark)}/muletrace-tables/master-{mark}"
+    stored = pointers.current(spark, home)
+    if stored is None:
+        stored = pointers.new_version(home)
+        write_parquet(_new_master_table(spark, base), stored)
+        pointers.publish(spark, home, stored)
+    return spark.read.parquet(stored)
+
+
+def _new_master_table(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "mule_labels")
-    scoring = read_table(spark, base, "scoring_accounts")
-    links = read_table(spark, base, "account_holders")
-    universe = preparation.account_universe(accounts, labels, scoring)
-    lifetime = features.lifetime_features(spark, base)
-    out = preparation.build_master(
-        universe,
+    return preparation.build_master(
+        preparation.account_universe(read_table(spark, base, "bank_accounts"), labels, read_table(spark, base, "scoring_accounts")),
         features.account_dimension(spark, base),
         features.customer_dimension(spark, base),
-        links,
-        lifetime,
+        read_table(spark, base, "account_holders"),
+        features.lifetime_features(spark, base),
         features.account_age(spark, base),
         labels,
     )
-    return stage(out, "master_table", new_work_path(spark, "master_table"))
 
 
 def model_table_recipe_a(spark: SparkSession, base: str) -> DataFrame:
@@ -189,14 +198,10 @@ def score_accounts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def early_stopped_boosting(spark: SparkSession, base: str, preset: BoostingPreset = BoostingPreset()) -> DataFrame:
-    """Validation log loss per boosting round; the kept model has the best round's trees.
+    """Validation log loss of every boosting round up to the stop; the model of the best round is saved.
 
     The training split is split again (stratified, another seed) into fit and
-    validation parts.  ``evaluateEachIteration`` scores every prefix of the
-    boosted model on the validation rows in one pass over them.  Spark's
-    logistic loss is twice the usual log loss, so it is halved.  Rounds are
-    reported up to ``patience`` rounds after the best one, and the kept model
-    is grown again to the best round (the same seed gives the same trees).
+    validation parts.
     """
     table = _labelled_with_split(spark, base, model_table_recipe_a(spark, base))
     cols = _feature_list(table)
@@ -205,16 +210,12 @@ def early_stopped_boosting(spark: SparkSession, base: str, preset: BoostingPrese
     rows = model.assembler(cols).transform(train_part.join(inner, ACCT))
     fit = model.sized_for_training(model.with_balanced_weight(rows.filter(F.col("split") == "train")))
     valid = model.sized_for_training(model.with_balanced_weight(rows.filter(F.col("split") == "test")))
-    full = model.gbt(preset).fit(fit)
-    losses = [x / 2.0 for x in full.evaluateEachIteration(valid)]
-    best = min(range(len(losses)), key=lambda i: (losses[i], i)) + 1
-    last = min(len(losses), best + preset.patience)
-    kept = model.gbt(preset, rounds=best).fit(fit)
+    kept, losses = model.boosted_until_worse(fit, valid, preset)
     _publish(spark, base, "mule_gbt_early", model.save(kept, _model_dir(spark, base, "mule_gbt_early")))
     fit.unpersist()
     valid.unpersist()
-    out = spark.createDataFrame([(r, float(losses[r - 1])) for r in range(1, last + 1)], "round int, validation_loss double")
-    return out.withColumn("is_best", F.col("round") == F.lit(best))
+    out = spark.createDataFrame(list(enumerate(losses, 1)), "round int, validation_loss double")
+    return out.withColumn("is_best", F.col("round") == kept.getNumTrees)
 
 
 def train_prepared_model(spark: SparkSession, base: str, preset: BoostingPreset = BoostingPreset(),
