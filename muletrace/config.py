@@ -6,7 +6,7 @@ job can be re-run with a different preset without touching operator code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -139,12 +139,3 @@ class ForestPreset:
     max_depth: int = 15
     min_rows_per_leaf: int = 2
     seed: int = 42
-
-
-@dataclass(frozen=True)
-class JobSettings:
-    """Physical settings that depend on data volume, not on semantics."""
-
-    ledger_buckets: int = 64
-    timeline_groups: int = 8
-    extra: dict = field(default_factory=dict)

@@ -6,8 +6,6 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
@@ -90,7 +88,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    # greatest and least skip nulls, so a missing coordinate has to be kept apart.
+    a = F.when(a.isNotNull(), F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0)))
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
 
 
@@ -122,7 +121,3 @@ def month_start(year_month: str | Column) -> Column:
 def month_end(year_month: str | Column) -> Column:
     """Last day at 00:00 of a 'YYYY-MM' month, as timestamp_ntz."""
     return F.last_day(F.to_date(F.concat(col(year_month), F.lit("-01")))).cast("timestamp_ntz")
-
-
-def finite_or_zero(x: float) -> float:
-    return x if x is not None and not math.isnan(x) else 0.0

@@ -53,16 +53,15 @@ def null_profile(table: str, df: DataFrame) -> DataFrame:
 def distinct_counts(table: str, df: DataFrame) -> DataFrame:
     """Exact distinct non-null values of every column of one table.
 
-    Spark plans several ``count(DISTINCT)`` in one aggregate as an expand
-    followed by two aggregations; partial aggregation removes repeats before
-    each shuffle.
+    Each column is counted by itself, so its scan reads that column only; several
+    distinct counts in one aggregate would copy every row once per column.
     """
-    agg = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"_d{i}") for i, c in enumerate(df.columns)])
-    items = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("distinct_count"))
-        for i, c in enumerate(df.columns)
+    counts = [
+        df.agg(F.count_distinct(F.col(f"`{c}`")).alias("distinct_count"))
+        .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "distinct_count")
+        for c in df.columns
     ]
-    return _rows_from_struct_array(agg, items)
+    return reduce(DataFrame.unionByName, counts)
 
 
 def key_audit(key_name: str, df: DataFrame, cols: list[str]) -> DataFrame:
@@ -92,16 +91,17 @@ def value_counts(tx: DataFrame, cols: tuple[str, ...] = ("channel", "txn_type"))
 def join_coverage(name: str, left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Left rows, left rows with a partner, and output rows of ``left LEFT JOIN right``.
 
-    The right side is reduced to its keys with their multiplicity first, so
-    the join carries one row per distinct key; null keys never match.
+    Both sides are reduced to their keys with the number of rows first, so a
+    frequent key is one row in the join; null keys never match.
     """
     nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
     keys = right.filter(nonnull).groupBy(*on).agg(F.count(F.lit(1)).alias("_mult"))
-    j = left.select(*on).join(keys, on, "left")
+    j = left.groupBy(*on).agg(F.count("*").alias("_rows")).join(keys, on, "left")
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
     return j.agg(
-        F.count(F.lit(1)).alias("left_rows"),
-        F.count("_mult").alias("matched"),
-        F.sum(F.coalesce(F.col("_mult"), F.lit(1))).alias("output_rows"),
+        total(F.col("_rows")).alias("left_rows"),
+        total(F.when(F.col("_mult").isNotNull(), F.col("_rows"))).alias("matched"),
+        total(F.col("_rows") * F.coalesce("_mult", F.lit(1))).alias("output_rows"),
     ).select(
         F.lit(name).alias("join_name"),
         "left_rows",

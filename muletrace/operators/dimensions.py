@@ -21,7 +21,7 @@ def account_dimension(accounts: DataFrame, branches: DataFrame, schemes: DataFra
     b = branches.select("branch_code", *branch_cols)
     s = schemes.select(ACCT, "scheme_code")
     return (
-        accounts.join(F.broadcast(b), "branch_code", "left")
+        accounts.join(b, "branch_code", "left")
         .join(s, ACCT, "left")
         .select(*accounts.columns, *branch_cols, "scheme_code")
     )
@@ -70,12 +70,6 @@ def customer_link_flags(links: DataFrame) -> DataFrame:
     )
 
 
-def multi_customer_flag(links: DataFrame) -> DataFrame:
-    """Window form of the shared-account flag, for inputs already grouped by account."""
-    w = Window.partitionBy(ACCT)
-    return links.withColumn("multi_customer", (F.size(F.collect_set(CUST).over(w)) > 1).cast("int"))
-
-
 def first_customer(links: DataFrame) -> DataFrame:
     """The smallest customer id linked to each account."""
     return links.groupBy(ACCT).agg(F.min(CUST).alias(CUST))

@@ -13,4 +13,4 @@ WITH v AS (
 g AS (SELECT account_id, radians(min(latitude)) AS a, radians(min(longitude)) AS b,
              radians(max(latitude)) AS c, radians(max(longitude)) AS d FROM ve GROUP BY account_id),
 h AS (SELECT account_id, pow(sin((c - a) / 2), 2) + cos(a) * cos(c) * pow(sin((d - b) / 2), 2) AS x FROM g)
-SELECT account_id, 2 * 6371.0 * asin(sqrt(least(greatest(x, 0.0), 1.0))) AS geo_bbox_km FROM h
+SELECT account_id, 2 * 6371.0 * CASE WHEN x IS NOT NULL THEN asin(sqrt(least(greatest(x, 0.0), 1.0))) END AS geo_bbox_km FROM h

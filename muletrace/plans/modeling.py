@@ -76,7 +76,7 @@ def class_weights(spark: SparkSession, base: str) -> DataFrame:
 
 def _labelled_with_split(spark: SparkSession, base: str, table: DataFrame) -> DataFrame:
     parts = stratified_split(spark, base).select(ACCT, "split")
-    return table.filter(F.col(LABEL) != -1).join(parts, ACCT)
+    return preparation.labelled_rows(table).join(parts, ACCT)
 
 
 def _model_home(spark: SparkSession, base: str, name: str) -> str:

@@ -97,7 +97,9 @@ def read_batches(
     many = os.path.isdir(local) or any(ch in local for ch in "*?[") or "://" in path
     reader = spark.read.option("mergeSchema", str(merge_schema and many).lower())
     if os.path.isdir(local):
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        # A looked-up tree gives no partition columns, so folders named key=value are left to Spark's discovery.
+        keyed = any("=" in name for name in os.listdir(local))
+        reader = reader.option("recursiveFileLookup", str(not keyed).lower()).option("pathGlobFilter", "*.parquet")
     df = reader.parquet(path)
     missing = [c for c in required if c not in df.columns]
     if missing:
@@ -107,13 +109,6 @@ def read_batches(
     return df
 
 
-def read_evolving(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder whose files differ in schema and whose sub-folders are ``key=value`` partitions."""
-    if not _matches(path):
-        raise MissingInputError(f"no input matches {path!r}")
-    return spark.read.option("mergeSchema", "true").parquet(path)
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read one of the bank tables from ``base_dir`` and check its required columns."""
     return read_batches(spark, table_path(base_dir, name), REQUIRED_COLUMNS.get(name, ()), columns)
