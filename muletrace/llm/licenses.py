@@ -26,7 +26,7 @@ NOTICES = (
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
 )
-#: Share of a notice's words that a line must hold.
+#: Share of a notice's words that a line or window must hold.
 MIN_CONTAINMENT = 0.9
 
 
@@ -55,11 +55,15 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """License phrases of every text, and the notices that one of its lines holds.
+    """License phrases of every text, and the notices that one of its blocks holds.
 
-    The lines are joined to the notices by an exact set-similarity join.  Words
-    of the notices are ordered by their number of lines in the whole corpus,
-    rarest first.  A line that holds enough of a notice has one of the notice's
+    Blocks are the lines and, for notices wrapped over several lines, overlapping
+    windows of words.  Any run of twice the words of the longest notice lies
+    within one window, so a notice may also have some other words between its own.
+
+    The blocks are joined to the notices by an exact set-similarity join.  Words
+    of the notices are ordered by their number of blocks in the whole corpus,
+    rarest first.  A block that holds enough of a notice has one of the notice's
     first words (prefix), enough words at all (length) and enough words after the
     first common one (position); pairs that pass are compared in full.
 
@@ -69,25 +73,32 @@ def scan_licenses(
     """
     spark = docs.sparkSession
     plain = spark.createDataFrame([*enumerate(x[1] for x in notices)], "notice int, text string")
-    wanted = {r["notice"]: r["words"] for r in plain.select("notice", F.array_distinct(words_of(F.col("text"))).alias("words")).collect()}
+    printed = {r["notice"]: r["words"] for r in plain.select("notice", words_of(F.col("text")).alias("words")).collect()}
+    wanted = {notice: [*dict.fromkeys(words)] for notice, words in printed.items()}
+    longest = max(map(len, printed.values()))
     known = F.array(*map(F.lit, sorted({w for words in wanted.values() for w in words})))
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     last_words = "|".join(sorted({p.split()[-1] for p in PHRASES}))
     places = F.when(F.lower(text).rlike(last_words), let(words_of(text), lambda w: phrase_places(w, PHRASES)))
-    lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(known, words_of(line)))
+
+    def blocks(lines: Column) -> Column:
+        starts = lambda words: F.sequence(F.lit(0), F.greatest(F.size(words) - 2 * longest, F.lit(0)), F.lit(longest))
+        windows = let(F.flatten(lines), lambda words: F.transform(starts(words), lambda at: F.slice(words, at + 1, 3 * longest)))
+        return F.transform(F.concat(lines, windows), lambda words: F.array_intersect(known, words))
+
     fewest = min(ceil(min_containment * len(words) - 1e-9) for words in wanted.values())
-    path = new_work_path(spark, "license-lines")
+    path = new_work_path(spark, "license-blocks")
     docs.select(
         F.col(id_col),
         F.regexp_count(F.lower(text), F.lit(GAP.replace("[", "[^", 1))).cast("long").alias("n_words"),
         F.coalesce(places, F.array().cast("array<struct<at:int,label:string>>")).alias("places"),
-        F.filter(lines, lambda words: F.size(words) > 0).alias("lines"),
+        F.filter(let(F.transform(F.split(text, "\n"), words_of), blocks), lambda words: F.size(words) >= fewest).alias("blocks"),
     ).write.parquet(path)
     rows = spark.read.parquet(path)
 
-    found = rows.select(id_col, F.posexplode("lines").alias("line", "words"))
-    counts = {r["word"]: r["lines"] for r in found.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("lines")).collect()}
+    found = rows.select(id_col, F.explode("blocks").alias("words"))
+    counts = {r["word"]: r["blocks"] for r in found.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("blocks")).collect()}
     order = sorted({w for words in wanted.values() for w in words}, key=lambda w: (counts.get(w, 0), w))
     prefixes = []
     for notice, words in wanted.items():
@@ -96,16 +107,15 @@ def scan_licenses(
     templates = spark.createDataFrame(prefixes, "notice int, label string, wanted array<string>, need int, place int, word string")
 
     ranked = F.array_intersect(F.array(*map(F.lit, order)), F.col("words"))
-    lined = found.filter(F.size("words") >= fewest).select(id_col, "line", ranked.alias("words"))
-    lined = lined.select(id_col, "line", "words", F.posexplode("words").alias("at", "word"))
+    placed = found.select(id_col, ranked.alias("words")).select(id_col, "words", F.posexplode("words").alias("at", "word"))
     rest = F.least(F.size("wanted") - F.col("place"), F.size("words") - F.col("at"))
     held = F.size(F.array_intersect("words", "wanted"))
     # The notices are a fixed list, whatever the size of the corpus.
-    pairs = lined.join(F.broadcast(templates), "word").filter((F.size("words") >= F.col("need")) & (rest >= F.col("need")) & (held >= F.col("need")))
+    pairs = placed.join(F.broadcast(templates), "word").filter((F.size("words") >= F.col("need")) & (rest >= F.col("need")) & (held >= F.col("need")))
     best = pairs.groupBy(id_col).agg(
         F.array_sort(F.collect_set("label")).alias("notices"), F.max(held / F.size("wanted")).alias("containment")
     )
-    return rows.drop("lines").join(best, id_col, "left").select(
+    return rows.drop("blocks").join(best, id_col, "left").select(
         id_col, "n_words", "places", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"), F.coalesce("containment", F.lit(0.0)).alias("containment")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -166,6 +167,25 @@ def test_license_join_equals_comparing_all_pairs(spark):
         assert set(r.notices) == {label for label, share in shares if share >= licenses.MIN_CONTAINMENT - 1e-9}
 
 
+def test_wrapped_license_notices_are_found(spark):
+    # Usual file headers, in made-up files.
+    headers = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files",
+        "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy was not given with this file",
+    }
+    texts, wanted = [], []
+    for label, header in headers.items():
+        for width in (25, 40, 68):
+            for before in (0, 17, 50, 101):
+                texts.append("\n".join(["code " * 7] * (before // 7) + ["x " * (before % 7), *textwrap.wrap(header, width, subsequent_indent=" * "), "more code"] + ["end"] * 90))
+                wanted.append([label])
+        texts.append("\n".join(f"{word} {'code ' * 30}" for word in header.split()))
+        wanted.append([])
+    assert {r.doc_id: r.notices for r in licenses.scan_licenses(docs_of(spark, texts)).collect()} == dict(enumerate(wanted))
+
+
 def test_patterns_and_field_find_personal_data(spark, data_dir):
     # Made-up addresses and numbers.
     text = "Mail jo.do@mail.example.org, or 10.0.0.255 and 10.0.0.256; card 4111 1111 1111 1111; +1 (373) 555-7615."
