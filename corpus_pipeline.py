@@ -10,8 +10,15 @@ from muletrace.sources.sinks import new_work_path
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which a language can be determined."""
-    predict = language.predictor(spark, language.learn_from_documents(docs))
+    """Keep the documents in which a language can be determined.
+
+    If none could be learned, because no document outside the held-out ones has a
+    label, every document with a letter stays.
+    """
+    model = language.learn_from_documents(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    predict = language.predictor(spark, model)
     return docs.filter(predict("text")["lang"] != language.UNDETERMINED)
 
 

@@ -231,3 +231,8 @@ def test_pipeline_keeps_clean_documents(spark, data_dir, tmp_path):
     spark.createDataFrame([*rows, rows[2]], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [0, 2]
+
+
+def test_documents_without_any_language_label_stay(spark):
+    docs = docs_of(spark, ["plain text", None, "12 34", "", "日本語"]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in corpus_pipeline.with_language(spark, docs, "").collect()) == [0, 4]
