@@ -25,12 +25,17 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-identical texts: the one with the smallest id.
 
-    Of rows that repeat an id, one stays.
+    Rows are told apart by id and text, so different texts may share an id or have
+    none.  A document without an id stays if no other of its group has one.  Of rows
+    that repeat both id and text, one stays.
     """
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    first = groups.filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    kept = docs.join(first, "doc_id").select(*docs.columns, "rows")
-    return kept.filter("rows = 1").drop("rows").union(kept.filter("rows > 1").drop("rows").dropDuplicates(["doc_id"]))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.md5("text").alias("digest"))
+    keyed = docs.withColumn("key", key)
+    groups = simhash.near_duplicates(keyed.select("key", "text"), id_col="key")
+    first = groups.filter("key = component_id").groupBy("key").agg(F.count("*").alias("rows"))
+    kept = keyed.join(first, "key")
+    once, repeated = kept.filter("rows = 1"), kept.filter("rows > 1").dropDuplicates(["key"])
+    return once.select(*docs.columns).union(repeated.select(*docs.columns))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -236,3 +236,11 @@ def test_pipeline_keeps_clean_documents(spark, data_dir, tmp_path):
 def test_documents_without_any_language_label_stay(spark):
     docs = docs_of(spark, ["plain text", None, "12 34", "", "日本語"]).withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r.doc_id for r in corpus_pipeline.with_language(spark, docs, "").collect()) == [0, 4]
+
+
+def test_near_duplicates_with_missing_and_shared_ids(spark):
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcde")
+    rows = [(None, a), (None, a), (None, b), (5, c), (5, d), (1, c), (7, e), (7, e), (None, e)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=lambda x: x[1]) == [(None, a), (None, b), (1, c), (5, d), (7, e)]
