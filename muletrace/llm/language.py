@@ -14,8 +14,8 @@ from muletrace.llm.batches import small
 
 #: Characters of an n-gram, and the number of cells into which n-grams are hashed.
 NGRAM, CELLS = 3, 1 << 14
-#: Most languages that one text can be split into, and the passes of each mixture fit.
-MOST_LANGUAGES, PASSES = 3, 12
+#: Passes of each mixture fit.
+PASSES = 12
 #: Cost of each further language, in units of the logarithm of a text's n-gram count.
 #: Neighbouring n-grams overlap, so the usual half unit would add languages too easily.
 PENALTY = 2.0
@@ -92,21 +92,29 @@ def fit(likely: np.ndarray, counts: np.ndarray, starts: np.ndarray, allowed: np.
 def mixtures(texts: list[str], model: Model) -> np.ndarray:
     """The share of every language in each text.
 
-    The full mixture ranks the languages.  Sets of its first one, two, ... up to
-    ``MOST_LANGUAGES`` languages are then fitted, and the set with the best
-    penalised likelihood is kept; the other languages get no share.
+    The full mixture ranks the languages.  Sets of its first one, two, ... up to all
+    languages are then fitted, and the set with the best penalised likelihood is
+    kept; the other languages get no share.  Larger sets are left out once their
+    penalty outweighs all that any mixture could gain.
     """
     found = [cells(t) for t in texts]
     counts = np.concatenate([c for _, c in found]).astype(float)
     starts = np.concatenate(([0], np.cumsum([len(u) for u, _ in found])[:-1])).astype(int)
     scores = model.scores[np.concatenate([u for u, _ in found])]
     likely = np.maximum(np.exp(scores - scores.max(axis=1, keepdims=True)), 1e-9)
-    full, _ = fit(likely, counts, starts, np.ones((len(texts), len(model.languages))))
+    full, reached = fit(likely, counts, starts, np.ones((len(texts), len(model.languages))))
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
-    cost = PENALTY * np.log(np.add.reduceat(counts, starts))
+    total = np.add.reduceat(counts, starts)
+    cost = PENALTY * np.log(total)
+    # By Jensen's inequality, no mixture exceeds the full one by more than its steepest slope allows.
+    mixed = (likely * np.repeat(full, np.diff(np.append(starts, len(counts))), axis=0)).sum(axis=1)
+    slope = np.add.reduceat(likely * (counts / mixed)[:, None], starts, axis=0).max(axis=1) / total
+    most = reached + total * np.log(slope)
     best, shares = np.full(len(texts), -np.inf), full
-    for size in range(1, min(MOST_LANGUAGES, len(model.languages)) + 1):
-        fitted, gain = fit(likely, counts, starts, (rank < size).astype(float))
+    for size in range(1, len(model.languages) + 1):
+        if (most - size * cost < best).all():
+            break
+        fitted, gain = fit(likely, counts, starts, (rank < size).astype(float)) if size < len(model.languages) else (full, reached)
         gain = gain - size * cost
         shares = np.where((gain > best)[:, None], fitted, shares)
         best = np.maximum(best, gain)

@@ -120,6 +120,8 @@ def test_languages_of_held_out_and_mixed_texts(spark, data_dir):
     sample = {r.lang: r.text for r in docs.filter("n_chars between 1500 and 4000").select("lang", "text").collect()}
     (shares,) = language.mixtures([sample["en"][:1500] + sample["de"][:1500]], model)
     assert {model.languages[i] for i in np.flatnonzero(shares > 0.2)} == {"en", "de"}
+    (shares,) = language.mixtures(["".join(t[:1500] for t in sample.values())], model)
+    assert len(sample) == len(model.languages) > 3 and (shares > 0.1).all()
 
 
 def test_ring_balances_and_moves_few_keys(spark):
