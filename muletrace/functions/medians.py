@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bin(x: Column) -> Column:
+def value_bin(x: Column) -> Column:
     """``x`` rounded to ten significant bits; never decreases when ``x`` grows."""
     scaled = x * F.lit(float(2**43 + 1))
     return F.when(F.abs(x) < 1e290, scaled - (scaled - x)).otherwise(x)
@@ -33,7 +33,7 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFr
     A null key value is a group of its own.
     """
     rows = df.select(*keys, F.col(value).cast("double").alias("_v")).filter("_v IS NOT NULL AND NOT isnan(_v)")
-    counts = rows.groupBy(*keys, "_v").agg(F.count("*").alias("_n")).withColumn("_bin", _bin(F.col("_v")))
+    counts = rows.groupBy(*keys, "_v").agg(F.count("*").alias("_n")).withColumn("_bin", value_bin(F.col("_v")))
     group = Window.partitionBy(*keys)
     bins = (
         counts.groupBy(*keys, "_bin").agg(F.sum("_n").alias("_held"))

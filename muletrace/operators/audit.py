@@ -227,6 +227,15 @@ def sample_rows(tx: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     return tx.withColumn("_k", key).orderBy("_k", *[F.asc_nulls_first(f"`{c}`") for c in cols]).limit(n).drop("_k")
 
 
+def preview(tx: DataFrame, n: int = 5, tail: bool = False, order: str = "transaction_id") -> DataFrame:
+    """The first ``n`` rows in ascending ``order``, or the last ``n`` in that same order.
+
+    A distributed top-k: each task keeps its own ``n`` rows, and only those are merged.
+    """
+    keys = [order, *[c for c in tx.columns if c != order]]
+    return tx.orderBy(*keys, ascending=not tail).limit(n).orderBy(*keys)
+
+
 def ledger_quality_report(tx: DataFrame, details: DataFrame) -> DataFrame:
     """One-row audit of the ledger and its extension."""
     ts = parse_timestamp("transaction_timestamp", tx.schema["transaction_timestamp"].dataType)

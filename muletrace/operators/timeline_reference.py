@@ -173,3 +173,31 @@ SELECT ms.account_id, ms.is_mule,
             ELSE 'low' END AS confidence
 FROM ms LEFT JOIN w ON ms.account_id = w.account_id
 WHERE ms.is_mule < 0.5 OR w.account_id IS NOT NULL"""
+
+# The longest gap between active months of each account, and the unbroken months after it.
+DORMANT_ACTIVATION = f"""
+WITH months AS (
+    SELECT account_id, year_month, monthly_txn_count AS txns, monthly_total_amount AS amount,
+           CAST(left(year_month, 4) AS INT) * 12 + CAST(right(year_month, 2) AS INT) AS m
+    FROM ({MONTHLY_TIMELINE}) AS tl
+),
+gaps AS (
+    SELECT a.account_id, a.m AS back, a.year_month, max(b.m) AS last_m, max(b.year_month) AS last_month,
+           sum(b.txns) / count(*) AS prior
+    FROM months a JOIN months b ON a.account_id = b.account_id AND b.m < a.m
+    GROUP BY ALL HAVING a.m - max(b.m) > 1
+),
+longest AS (
+    SELECT * FROM gaps QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY back - last_m DESC, back DESC) = 1
+),
+burst AS (
+    SELECT l.account_id, count(*) AS months, sum(c.txns) AS txns, sum(c.amount) AS amount
+    FROM longest l JOIN months c ON c.account_id = l.account_id AND c.m >= l.back
+    WHERE (SELECT count(*) FROM months d WHERE d.account_id = l.account_id AND d.m BETWEEN l.back AND c.m) = c.m - l.back + 1
+    GROUP BY l.account_id
+)
+SELECT account_id, back - last_m - 1 AS dormant_months, last_month AS last_active_month, year_month AS reactivated_month,
+       months AS burst_months, txns AS burst_txns, amount AS burst_amount, prior AS prior_txns_per_month,
+       txns / months / prior AS burst_ratio, is_mule
+FROM longest JOIN burst USING (account_id) LEFT JOIN mule_labels USING (account_id)
+"""

@@ -125,3 +125,8 @@ def orphan_details(spark: SparkSession, base: str) -> DataFrame:
     return audit.orphan_details(
         read_table(spark, base, "bank_txns", ["transaction_id"]), read_table(spark, base, "txn_details")
     )
+
+
+def preview(spark: SparkSession, base: str, n: int = 5, tail: bool = False) -> DataFrame:
+    """The first or last ledger rows by transaction id, for a quick look."""
+    return audit.preview(read_table(spark, base, "bank_txns"), n, tail)

@@ -72,12 +72,16 @@ balance_stats = _extension_job(lifetime.balance_stats)
 subtype_mix = _extension_job(lifetime.subtype_mix)
 
 
-def lifetime_features(spark: SparkSession, base: str) -> DataFrame:
+def lifetime_features(spark: SparkSession, base: str, accounts: DataFrame | None = None) -> DataFrame:
     """All lifetime feature blocks side by side, one row per account with a valid ledger row.
 
-    The ledger is joined to its extension once, stored, and read back by every block.
+    The ledger, of some accounts or all, is joined to its extension once, stored, and read back by every block.
     """
-    rows = stage(valid_enriched(spark, base), "valid_ledger_rows", new_work_path(spark, "valid_ledger_rows"))
+    rows = valid(spark, base)
+    if accounts is not None:
+        rows = rows.join(accounts.select(ACCT).distinct(), ACCT, "left_semi")
+    rows = ledger.enrich_transactions(rows, read_table(spark, base, "txn_details", list(ledger.DETAIL_COLUMNS)))
+    rows = stage(rows, "valid_ledger_rows", new_work_path(spark, "valid_ledger_rows"))
     return lifetime.lifetime_features(rows)
 
 

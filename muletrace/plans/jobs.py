@@ -153,13 +153,14 @@ def read_predictions(spark: SparkSession, base: str) -> DataFrame:
     return predictions(spark, base)
 
 
-def mule_timeline(spark: SparkSession, base: str) -> DataFrame:
-    """Timeline rows of predicted mules, written once to the shared folder and read back.
+def mule_timeline(spark: SparkSession, base: str, preds: DataFrame | None = None) -> DataFrame:
+    """Timeline rows of predicted mules, by the upstream scores or others, written once to the shared folder and read back.
 
     Detection reads these rows several times (feature maxima, baselines,
     windows); storing them cuts the lineage back to the ledger.
     """
-    rows = timeline_df(spark, base, accounts=detection.mule_accounts(predictions(spark, base)))
+    preds = predictions(spark, base) if preds is None else preds
+    rows = timeline_df(spark, base, accounts=detection.mule_accounts(preds))
     return stage(rows, "mule_timeline", new_work_path(spark, "mule_timeline"))
 
 

@@ -119,25 +119,35 @@ def _report(spark: SparkSession, scored: DataFrame, path: str) -> None:
     write_csv(auc.unionByName(ap).unionByName(rows), path, single_file=True)
 
 
-def train_mule_classifier(spark: SparkSession, base: str, preset: BoostingPreset = BoostingPreset()) -> DataFrame:
-    """Boosted trees with balanced class weights on recipe A; test-split scores of the saved model."""
+def train_to(spark: SparkSession, base: str, path: str, preset: BoostingPreset = BoostingPreset()) -> DataFrame:
+    """Train boosted trees with balanced class weights on recipe A, save the model at ``path`` and score the test split with it.
+
+    The test scores, a report of them and the columns lie beside the model.
+    """
     table = _labelled_with_split(spark, base, model_table_recipe_a(spark, base))
     cols = _feature_list(table)
     rows = model.assembler(cols).transform(table)
     train = model.sized_for_training(model.with_balanced_weight(rows.filter(F.col("split") == "train")))
     fitted = model.gbt(preset).fit(train)
-    path = model.save(fitted, _model_dir(spark, base, "mule_gbt"))
+    model.save(fitted, path)
     _save_columns(spark, path, cols)
     reloaded = GBTClassificationModel.load(path)
     test = model.scored(reloaded, rows.filter(F.col("split") == "test"))
     out = test.select(ACCT, F.col(LABEL).cast("int").alias(LABEL), "probability", "prediction")
     out = stage(out, "mule_gbt_test", path + "-test")
     _report(spark, out, path + "-report")
-    _publish(spark, base, "mule_gbt", path)
     train.unpersist()
     return out
 
 
+def train_mule_classifier(spark: SparkSession, base: str, preset: BoostingPreset = BoostingPreset()) -> DataFrame:
+    """Train the main mule classifier and make it the current one; test-split scores of the saved model."""
+    path = _model_dir(spark, base, "mule_gbt")
+    out = train_to(spark, base, path, preset)
+    _publish(spark, base, "mule_gbt", path)
+    return out
+
+
 def _save_columns(spark: SparkSession, path: str, cols: list[str]) -> None:
     """Record the feature column order beside a saved model (a small CSV)."""
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "position int, column_name string")
@@ -181,18 +191,21 @@ def tomek_link_removal(spark: SparkSession, base: str) -> DataFrame:
     return resample.remove_tomek_links(train, ACCT, LABEL, cols)
 
 
-def score_accounts(spark: SparkSession, base: str) -> DataFrame:
-    """Score the scoring list with the saved boosted-tree model (trained first when absent)."""
-    if _current_model(spark, base, "mule_gbt") is None:
-        train_mule_classifier(spark, base)
-    path = _current_model(spark, base, "mule_gbt")
-    cols = saved_columns(spark, path)
+def scores_from(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """``probability`` and ``is_mule`` (0 or 1) of every account on the scoring list, by the model saved at ``path``."""
     table = model_table_recipe_a(spark, base)
     scoring = read_table(spark, base, "scoring_accounts", [ACCT])
-    rows = model.assembler(cols).transform(scoring.join(table, ACCT, "left"))
-    out = model.scored(GBTClassificationModel.load(path), rows).select(
+    rows = model.assembler(saved_columns(spark, path)).transform(scoring.join(table, ACCT, "left"))
+    return model.scored(GBTClassificationModel.load(path), rows).select(
         ACCT, F.coalesce(F.col("probability"), F.lit(0.0)).alias("probability"), F.col("prediction").alias(LABEL)
     )
+
+
+def score_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Score the scoring list with the saved boosted-tree model (trained first when absent)."""
+    if _current_model(spark, base, "mule_gbt") is None:
+        train_mule_classifier(spark, base)
+    out = scores_from(spark, base, _current_model(spark, base, "mule_gbt"))
     write_csv(out.select(ACCT, LABEL, "probability"), new_work_path(spark, "predictions"))
     return out
 

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from muletrace.functions.columns import nan_to_null
 
@@ -51,6 +52,13 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+#: The ledger as it is delivered today; the batch number is the name of a batch's folder.
+LEDGER_SCHEMA = (
+    "transaction_id string, account_id string, transaction_timestamp string, amount double, txn_type string, "
+    "channel string, mcc_code bigint, counterparty_id string, batch_no bigint"
+)
+
+
 class MissingInputError(FileNotFoundError):
     """No file matched an input path."""
 
@@ -109,6 +117,29 @@ def read_batches(
     return df
 
 
+def read_evolving(spark: SparkSession, path: str, schema: str = LEDGER_SCHEMA, others: bool = False) -> DataFrame:
+    """Read a delivery of one folder per batch (``key=value``) whose files gained or lost columns over time.
+
+    Columns, their order and their types are those of ``schema``, whatever file is
+    read first; a column that a file lacks is null for its rows, and a column named
+    like the folders' key has the value in the folder's name.  No footer is read before the
+    scan, so a delivery of many files starts at once.  With ``others``, the footers of all
+    files are merged, and columns that ``schema`` does not name follow in the order of
+    their names.  Every call lists the folders anew.  Fails if there is no file.
+    """
+    fields = StructType.fromDDL(schema).fields
+    if others:
+        known = {f.name for f in fields}
+        found = read_batches(spark, path).schema.fields
+        fields += sorted((f for f in found if f.name not in known), key=lambda f: f.name)
+    if not _matches(path):
+        raise MissingInputError(f"no input matches {path!r}")
+    rows = spark.read.schema(StructType(fields)).option("pathGlobFilter", "*.parquet").parquet(path)
+    if not rows.inputFiles():
+        raise MissingInputError(f"no Parquet file in {path!r}")
+    return rows.select(*[f.name for f in fields])
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read one of the bank tables from ``base_dir`` and check its required columns."""
     return read_batches(spark, table_path(base_dir, name), REQUIRED_COLUMNS.get(name, ()), columns)
