@@ -210,12 +210,13 @@ def _ip_change(ip: F.Column, prev: F.Column) -> F.Column:
     return ip.isNotNull() & prev.isNotNull() & (ip != prev)
 
 
-def slot_rows(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame:
+def slot_rows(clean: DataFrame, rules: LedgerRules = LedgerRules(), across_months: bool = True) -> DataFrame:
     """Per (account, hour): row count, absolute amount, and previous-row comparisons.
 
     Comparisons inside an hour use the hour window; each hour's first row is
     then compared with the previous active hour's last row over the account's
-    hours (at most one row per clock hour of the account's history).
+    hours (at most one row per clock hour of the account's history).  Without
+    ``across_months``, a month's first row is compared with nothing.
     """
     rows = windowed_rows(clean)
     order = F.struct("ts", "transaction_id")
@@ -233,7 +234,7 @@ def slot_rows(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame
         first.alias("first_row"),
         last.alias("last_row"),
     )
-    w = Window.partitionBy("account_id").orderBy(SLOT)
+    w = Window.partitionBy("account_id" if across_months else KEY).orderBy(SLOT)
     prev_last = F.lag("last_row").over(w)
     return days.withColumn("_prev_last", prev_last).select(
         "account_id",
@@ -257,9 +258,9 @@ def slot_rows(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame
     )
 
 
-def day_measures(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame:
+def day_measures(clean: DataFrame, rules: LedgerRules = LedgerRules(), across_months: bool = True) -> DataFrame:
     """Busiest-day peaks, balance mismatches and IP changes per (account, month)."""
-    days = slot_rows(clean, rules).groupBy(*KEY, "txn_date").agg(
+    days = slot_rows(clean, rules, across_months).groupBy(*KEY, "txn_date").agg(
         F.sum("day_txn_count").alias("n"),
         F.sum("day_amount").alias("a"),
         F.sum("day_mismatch").alias("m"),
@@ -273,20 +274,52 @@ def day_measures(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFr
     )
 
 
-def monthly_timeline(clean: DataFrame, rules: LedgerRules = LedgerRules(), sort: bool = True) -> DataFrame:
-    """The 45-column sparse monthly timeline of every account (idle months have no row)."""
-    rows = windowed_rows(clean)
-    out = (
+def _joined_parts(rows: DataFrame, rules: LedgerRules, across_months: bool) -> DataFrame:
+    return (
         month_rows(rows, rules)
         .join(distinct_measures(rows), KEY, "left")
-        .join(day_measures(rows, rules), KEY, "left")
+        .join(day_measures(rows, rules, across_months), KEY, "left")
         .fillna(0, subset=["monthly_unique_cp", "monthly_unique_credit_cp", "monthly_unique_debit_cp",
                            "unique_ip_count"])
         .select(*TIMELINE_COLUMNS)
     )
+
+
+def monthly_timeline(clean: DataFrame, rules: LedgerRules = LedgerRules(), sort: bool = True) -> DataFrame:
+    """The 45-column sparse monthly timeline of every account (idle months have no row)."""
+    out = _joined_parts(windowed_rows(clean), rules, across_months=True)
     return out.orderBy(*KEY) if sort else out
 
 
+def separate_months(clean: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame:
+    """Timeline rows that depend on the rows of their own month only, with that month's ``first_row`` and ``last_row``.
+
+    Such a row stays right whatever happens in other months, so it can be stored and
+    replaced by itself.  ``linked_months`` turns the stored rows into the timeline.
+    """
+    rows = windowed_rows(clean)
+    order = F.struct("ts", "transaction_id")
+    ends = rows.groupBy(*KEY).agg(
+        F.min_by(F.struct("balance_after", "signed_amount", "ip_address"), order).alias("first_row"),
+        F.max_by(F.struct("balance_after", "ip_address"), order).alias("last_row"),
+    )
+    return _joined_parts(rows, rules, across_months=False).join(ends, KEY)
+
+
+def linked_months(months: DataFrame, rules: LedgerRules = LedgerRules()) -> DataFrame:
+    """The timeline from separate months: each month's first row is compared with the last row of the active month before."""
+    before = F.lag("last_row").over(Window.partitionBy("account_id").orderBy("year_month"))
+    first, last = F.col("first_row"), F.col("_before")
+    mismatch = _mismatch(first["balance_after"], last["balance_after"], first["signed_amount"], rules.balance_tolerance)
+    change = _ip_change(first["ip_address"], last["ip_address"])
+    return months.withColumn("_before", before).withColumns(
+        {
+            "balance_mismatch_count": F.col("balance_mismatch_count") + mismatch.cast("long"),
+            "ip_change_count": F.col("ip_change_count") + change.cast("long"),
+        }
+    ).select(*TIMELINE_COLUMNS)
+
+
 def timeline_block(clean: DataFrame, columns: tuple[str, ...], rules: LedgerRules = LedgerRules()) -> DataFrame:
     """A subset of timeline columns, computing only the parts the subset needs.
 
