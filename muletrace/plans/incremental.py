@@ -153,39 +153,54 @@ def _write_groups(rows: DataFrame, home: str, groups: int) -> tuple[str, dict]:
     return root, grouped.schema.jsonValue()
 
 
+def batch_marks(table: DataFrame) -> dict[str, str]:
+    """A checksum of the rows of every delivery batch: one row per batch reaches the driver."""
+    row = F.xxhash64(*[F.col(c) for c in sorted(table.columns)])
+    marks = table.groupBy("batch_no").agg(F.count("*"), F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF))), F.bit_xor(row)).collect()
+    return {str(batch): f"{rows} {total} {mixed}" for batch, rows, total, mixed in marks}
+
+
 def timeline_batch_upsert(spark: SparkSession, base: str, batch: int | None = None, groups: int = 8) -> DataFrame:
     """The stored timeline of all ledger rows up to batch ``batch`` (default: the latest), brought up to date first.
 
-    Every version of the stored table names its last batch and the folder of each
-    account group.  The newest version up to ``batch`` is taken, all later
-    batches up to ``batch`` are merged into it together, and only groups with a
-    touched account are written again.  A version is left aside if the
-    number of its ledger rows has changed since.  Asking for a stored batch again
-    changes nothing, and earlier batches keep their own versions.
+    Every version of the stored table names its last batch, checksums of the batches that
+    it was made from, and the folder of each account group.  The newest version up to ``batch``
+    whose batches are unchanged is taken.  All later ledger batches up to ``batch``, and the
+    ledger rows to which new extension batches belong, are merged into it together, and only groups with a
+    touched account are written again.  After a corrected delivery, the versions made from the old one are left
+    aside.  Asking for a stored batch again changes nothing, and earlier batches keep their own versions.
     """
-    tx = read_table(spark, base, "bank_txns")
-    # One row per delivery.
-    sizes = {r["batch_no"]: r["count"] for r in tx.groupBy("batch_no").count().collect()}
-    batch = max(sizes) if batch is None else batch
-    rows_until = lambda last: sum(n for b, n in sizes.items() if b <= last)
+    tx, details = read_table(spark, base, "bank_txns"), read_table(spark, base, "txn_details")
+    marks, detail_marks = batch_marks(tx), batch_marks(details)
+    batch = max(map(int, marks)) if batch is None else batch
+    until = lambda last: {b: mark for b, mark in marks.items() if int(b) <= last}
     home = f"{_home(spark, base, 'timeline-upsert')}/groups-{groups}"
     current = pointers.current(spark, home)
     versions = json.loads(current) if current else []
-    usable = [v for v in versions if v["last"] <= batch and v["rows"] == rows_until(v["last"])]
-    if usable:
-        version = max(usable, key=lambda v: v["last"])
-    else:
-        root, schema = _write_groups(timeline.monthly_timeline(clean_ledger(spark, base, batch - 1), sort=False), home, groups)
-        version = {"last": batch - 1, "rows": rows_until(batch - 1), "groups": {str(g): root for g in range(groups)}, "schema": schema}
+    usable = [
+        v for v in versions
+        if v["last"] <= batch and v["ledger"] == until(v["last"]) and v["details"].items() <= detail_marks.items()
+    ]
+
+    def publish(last: int, moved: dict, schema: dict) -> dict:
+        version = {"last": last, "ledger": until(last), "details": detail_marks, "groups": moved, "schema": schema}
         versions.append(version)
-    if version["last"] < batch:
+        pointers.publish(spark, home, json.dumps(versions))
+        return version
+
+    if not usable:
+        root, schema = _write_groups(timeline.monthly_timeline(clean_ledger(spark, base, batch - 1), sort=False), home, groups)
+        usable = [publish(batch - 1, {str(g): root for g in range(groups)}, schema)]
+    version = max(usable, key=lambda v: (v["last"], len(v["details"])))
+    late = [int(b) for b in detail_marks if b not in version["details"]]
+    if version["last"] < batch or late:
         new = tx.filter(F.col("batch_no").between(version["last"] + 1, batch))
-        new_rows = ledger.clean_ledger(new, read_table(spark, base, "txn_details"))
+        if late:
+            ids = details.filter(F.col("batch_no").isin(late)).select("transaction_id")
+            new = new.unionByName(tx.filter(F.col("batch_no") <= version["last"]).join(ids, "transaction_id", "left_semi"))
+        new_rows = ledger.clean_ledger(new, details)
         touched = [r[GROUP] for r in new_rows.select(account_group(groups).alias(GROUP)).distinct().collect()]
         stored = _stored(spark, version).filter(F.col(GROUP).isin(touched)).drop(GROUP)
         root, schema = _write_groups(upsert_batch(stored, clean_ledger(spark, base, batch), new_rows), home, groups)
-        moved = {str(g): root for g in touched}
-        version = {"last": batch, "rows": rows_until(batch), "groups": version["groups"] | moved, "schema": schema}
-        versions.append(version)
-        pointers.publish(spark, home, json.dumps(versions))
+        version = publish(batch, version["groups"] | {str(g): root for g in touched}, schema)
     return _stored(spark, version).select(*timeline.TIMELINE_COLUMNS).orderBy(*timeline.KEY)

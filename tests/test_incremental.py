@@ -81,6 +81,26 @@ def test_skipped_earlier_and_new_deliveries(spark, data_dir, tmp_path):
     assert again.count() > first and _rows(again) == until(batches[-1])
 
 
+def test_corrected_and_late_deliveries_are_merged(spark, data_dir, tmp_path):
+    """Stored versions give way after a correction with the same number of rows, in either table."""
+    source = os.path.join(data_dir, "sf0.001")
+    tx, details = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("bank_txns", "txn_details"))
+    batches = sorted(r[0] for r in tx.select("batch_no").distinct().collect())
+    base = f"{tmp_path}/bank"
+
+    def deliver(ledger, extension):
+        ledger.write.mode("overwrite").parquet(f"{base}/bank_txns.parquet")
+        extension.write.mode("overwrite").parquet(f"{base}/txn_details.parquet")
+        expected = timeline.monthly_timeline(incremental.clean_ledger(spark, base, batches[30]))
+        assert _rows(incremental.timeline_batch_upsert(spark, base, batch=batches[30])) == _rows(expected)
+
+    early = details.filter(F.col("batch_no") <= batches[10])
+    deliver(tx, early)
+    deliver(tx, details)  # extension rows that came later
+    deliver(tx.withColumn("amount", F.col("amount") * 2), details)
+    deliver(tx, details.withColumn("balance_after_transaction", F.lit(5.0)))
+
+
 def test_stored_tables_take_a_uri(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.chdir(tmp_path)
     for module in (sinks, incremental):
