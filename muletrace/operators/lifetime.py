@@ -66,7 +66,7 @@ def activity_counts(v: DataFrame) -> DataFrame:
 
 def _category_counts(v: DataFrame, c: str) -> DataFrame:
     """Rows per (account, value); the null value is a group of its own."""
-    return v.groupBy(ACCT, c).agg(F.count(F.lit(1)).alias("n"))
+    return v.groupBy(ACCT, c).agg(F.count("*").alias("n"))
 
 
 def most_common(v: DataFrame, c: str, value_name: str, freq_name: str) -> DataFrame:
@@ -95,20 +95,23 @@ def least_common_category(v: DataFrame) -> DataFrame:
     )
 
 
-def category_at_extreme(v: DataFrame) -> DataFrame:
-    """Code on the largest and the smallest amount; ties to the greatest (max) or smallest (min) code."""
-
+def _category_at_extreme():
     def pair(c: str) -> F.Column:
         return F.when(F.col("amount").isNotNull() & F.col(c).isNotNull(), F.struct(F.col("amount").alias("a"), F.col(c).alias("v")))
 
-    return v.groupBy(ACCT).agg(
-        F.max(pair("mcc_code"))["v"].alias("mcc_max_amount"),
-        F.min(pair("mcc_code"))["v"].alias("mcc_min_amount"),
-        F.max(pair("channel"))["v"].alias("channel_max_amount"),
-        F.min(pair("channel"))["v"].alias("channel_min_amount"),
+    return _as_is(
+        mcc_max_amount=F.max(pair("mcc_code"))["v"],
+        mcc_min_amount=F.min(pair("mcc_code"))["v"],
+        channel_max_amount=F.max(pair("channel"))["v"],
+        channel_min_amount=F.min(pair("channel"))["v"],
     )
 
 
+def category_at_extreme(v: DataFrame) -> DataFrame:
+    """Code on the largest and the smallest amount; ties to the greatest (max) or smallest (min) code."""
+    return measured(v, _category_at_extreme)
+
+
 def category_diversity(v: DataFrame) -> DataFrame:
     """Mean distinct codes per active hour and day; MCC means truncated, channel means rounded."""
     b = _with_buckets(v)
@@ -295,7 +298,7 @@ def counterparty_velocity(v: DataFrame) -> DataFrame:
 
     def per(bucket: str, suffix: str) -> DataFrame:
         g = b.groupBy(ACCT, bucket).agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct("counterparty_id").alias("u")
+            F.count("*").alias("n"), F.count_distinct("counterparty_id").alias("u")
         )
         return g.groupBy(ACCT).agg(
             F.avg("u").alias(f"avg_unique_counterparty_{suffix}"),
@@ -331,8 +334,8 @@ def geo_spread(ve: DataFrame) -> DataFrame:
 
 
 def ip_concentration(ve: DataFrame) -> DataFrame:
-    rows = ve.groupBy(ACCT).agg(F.count(F.lit(1)).alias("_n"))
-    per_ip = ve.filter(F.col("ip_address").isNotNull()).groupBy(ACCT, "ip_address").agg(F.count(F.lit(1)).alias("k"))
+    rows = ve.groupBy(ACCT).agg(F.count("*").alias("_n"))
+    per_ip = ve.filter(F.col("ip_address").isNotNull()).groupBy(ACCT, "ip_address").agg(F.count("*").alias("k"))
     ips = per_ip.groupBy(ACCT).agg(
         F.sum("k").alias("ip_txn_count"), F.count(F.lit(1)).alias("unique_ip_count"), F.max("k").alias("top_ip_count")
     )
@@ -361,19 +364,18 @@ def ip_velocity(ve: DataFrame) -> DataFrame:
     )
 
 
-def atm_deposit_stats(ve: DataFrame) -> DataFrame:
+def _atm_deposits():
     code = F.col("atm_deposit_channel_code")
-    g = ve.groupBy(ACCT).agg(
-        F.count_if(code.isin("CDM", "CRM")).alias("atm_deposit_count"),
-        F.count(F.lit(1)).alias("_n"),
-        F.array_sort(F.collect_set(code)).alias("_codes"),
-    )
-    return g.select(
-        ACCT,
-        "atm_deposit_count",
-        (F.col("atm_deposit_count") / F.col("_n")).alias("atm_deposit_frac"),
-        F.when(F.size("_codes") > 0, F.array_join("_codes", ",")).alias("atm_deposit_types"),
-    )
+    aggregates = {"_deposits": F.count_if(code.isin("CDM", "CRM")), "_n": F.count("*"), "_codes": F.array_sort(F.collect_set(code))}
+    return aggregates, {
+        "atm_deposit_count": F.col("_deposits"),
+        "atm_deposit_frac": F.col("_deposits") / F.col("_n"),
+        "atm_deposit_types": F.when(F.size("_codes") > 0, F.array_join("_codes", ",")),
+    }
+
+
+def atm_deposit_stats(ve: DataFrame) -> DataFrame:
+    return measured(ve, _atm_deposits)
 
 
 def _balances():
@@ -415,7 +417,9 @@ def subtype_mix(ve: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ assembly
 
 #: Blocks that are plain aggregates of an account's rows, taken in one pass.
-PLAIN_BLOCKS = (_amounts, _credit_debit, _mean_gap, _velocity, _day_night, _geo_spread, _balances, _subtypes)
+PLAIN_BLOCKS = (
+    _amounts, _credit_debit, _mean_gap, _velocity, _day_night, _geo_spread, _balances, _subtypes, _category_at_extreme, _atm_deposits,
+)
 #: Blocks that group by something else first.
 GROUPED_BLOCKS = (
     median_amount,
@@ -423,7 +427,6 @@ GROUPED_BLOCKS = (
     activity_counts,
     most_common_category,
     least_common_category,
-    category_at_extreme,
     category_diversity,
     burst_peaks,
     rapid_passthrough,
@@ -432,7 +435,6 @@ GROUPED_BLOCKS = (
     geo_coverage,
     ip_concentration,
     ip_velocity,
-    atm_deposit_stats,
 )
 
 
@@ -440,7 +442,8 @@ def lifetime_features(ve: DataFrame) -> DataFrame:
     """All 82 lifetime columns, one row per account with a valid ledger row.
 
     ``ve`` is read once for all plain aggregates and once or more per grouped
-    block, so pass a stored table.  Accounts missing from a block get nulls.
+    block, so pass a stored table.  If it is stored by account, no block and no join
+    moves a row.  Accounts missing from a block get nulls.
     """
     out = measured(ve, *PLAIN_BLOCKS)
     for block in GROUPED_BLOCKS:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muletrace.operators import dimensions, encode, impute, lifetime, ledger
-from muletrace.sources.sinks import new_work_path, stage
+from muletrace.sources.sinks import new_work_path, stage, stored_by
 from muletrace.sources.tables import read_table
 
 ACCT = "account_id"
@@ -72,17 +72,29 @@ balance_stats = _extension_job(lifetime.balance_stats)
 subtype_mix = _extension_job(lifetime.subtype_mix)
 
 
-def lifetime_features(spark: SparkSession, base: str, accounts: DataFrame | None = None) -> DataFrame:
+#: An account with more ledger rows than this is never handled by one task.
+BUSY_ROWS = 1_000_000
+
+
+def lifetime_features(spark: SparkSession, base: str, accounts: DataFrame | None = None, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """All lifetime feature blocks side by side, one row per account with a valid ledger row.
 
-    The ledger, of some accounts or all, is joined to its extension once, stored, and read back by every block.
+    The ledger, of some accounts or all, is joined to its extension and stored by
+    account, so that all blocks and their joins run without another shuffle.  Rows of accounts with
+    over ``busy_rows`` rows are stored apart and grouped across all tasks.
     """
     rows = valid(spark, base)
     if accounts is not None:
         rows = rows.join(accounts.select(ACCT).distinct(), ACCT, "left_semi")
+    counts = stage(rows.groupBy(ACCT).count(), "ledger_rows_per_account", new_work_path(spark, "ledger_rows_per_account"))
+    busy = counts.filter(F.col("count") > busy_rows).select(ACCT)
     rows = ledger.enrich_transactions(rows, read_table(spark, base, "txn_details", list(ledger.DETAIL_COLUMNS)))
+    if busy.isEmpty():
+        return lifetime.lifetime_features(stored_by(rows, ACCT, new_work_path(spark, "ledger_by_account")))
     rows = stage(rows, "valid_ledger_rows", new_work_path(spark, "valid_ledger_rows"))
-    return lifetime.lifetime_features(rows)
+    quiet = stored_by(rows.join(busy, ACCT, "left_anti"), ACCT, new_work_path(spark, "ledger_by_account"))
+    spread = stage(rows.join(busy, ACCT, "left_semi"), "busy_ledger_rows", new_work_path(spark, "busy_ledger_rows"))
+    return lifetime.lifetime_features(quiet).unionByName(lifetime.lifetime_features(spread))
 
 
 def approx_amount_medians(spark: SparkSession, base: str) -> DataFrame:

@@ -79,6 +79,21 @@ def write_account_buckets(
     return spark.table(table)
 
 
+def stored_by(df: DataFrame, key: str, path: str) -> DataFrame:
+    """Write rows bucketed by ``key`` and read them back, so that grouping and joining by the key needs no shuffle.
+
+    All rows of a key lie in one bucket.  Buckets are as many as the session's shuffle partitions.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"stored_{uuid.uuid4().hex}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    rows = spark.table(name)
+    # Only the catalog's entry goes; the files stay, and the result reads them.
+    spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
 def stage(df: DataFrame, name: str, path: str | None = None, reuse: bool = False) -> DataFrame:
     """Name an intermediate result.
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from muletrace.operators import detection, impute, lifetime
-from muletrace.plans import audits, jobs, modeling
+from muletrace.plans import audits, features, jobs, modeling
 from muletrace.sources.tables import read_batches
 
 
@@ -149,3 +149,25 @@ def test_basic_windows_and_reports(spark, base, table):
     assert sorted(report["account_id"]) == sorted(set(windows["account_id"]))
     links = table("account_holders").groupby("account_id")["customer_id"].nunique()
     assert list(report["customers"]) == [links.get(a, 0) for a in report["account_id"]]
+
+
+@pytest.mark.parametrize("busy_rows", [features.BUSY_ROWS, 300])
+def test_joined_features_equal_their_blocks(spark, data_dir, busy_rows):
+    """The table stored by account, with or without busy accounts, gives what each block gives by itself.
+
+    Reference SQL checks the blocks.
+    """
+    base = f"{data_dir}/sf0.01"
+    joined = features.lifetime_features(spark, base, busy_rows=busy_rows).toPandas().set_index("account_id").sort_index()
+    valid = features.valid(spark, base).select("account_id").distinct().count()
+    assert joined.shape == (valid, 82) and joined.index.is_unique
+    jobs_of_blocks = (
+        features.activity_counts, features.most_common_category, features.least_common_category, features.category_at_extreme,
+        features.category_diversity, features.amount_stats, features.interarrival_stats, features.burst_peaks, features.rapid_passthrough,
+        features.counterparty_stats, features.counterparty_velocity, features.geo_coverage, features.ip_concentration,
+        features.ip_velocity, features.atm_deposit_stats,
+    )
+    for job in jobs_of_blocks:
+        alone = job(spark, base).toPandas().set_index("account_id").sort_index()
+        both = joined.loc[alone.index, alone.columns]
+        pd.testing.assert_frame_equal(both, alone, check_dtype=False, obj=job.__name__)
