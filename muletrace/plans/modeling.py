@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from muletrace.config import BoostingPreset, ForestPreset
 from muletrace.operators import dimensions, evaluation, model, preparation, resample, split
 from muletrace.plans import features
-from muletrace.sources import files, pointers
-from muletrace.sources.sinks import new_work_path, shared_dir, stage, write_csv, write_parquet
+from muletrace.sources import pointers
+from muletrace.sources.sinks import new_work_path, shared_dir, stage, stage_for, write_csv
 from muletrace.sources.tables import read_table
 
 ACCT = "account_id"
@@ -33,14 +33,8 @@ FREEZE_FEATURES = ("account_frozen_flag", "account_status", "freeze_date_days",
 
 def master_table(spark: SparkSession, base: str) -> DataFrame:
     """One row per account id seen in the account, label or scoring tables."""
-    mark = files.input_mark(*[read_table(spark, base, name) for name in MASTER_SOURCES])
-    home = f"{shared_dir(spark)}/muletrace-tables/master-{mark}"
-    stored = pointers.current(spark, home)
-    if stored is None:
-        stored = pointers.new_version(home)
-        write_parquet(_new_master_table(spark, base), stored)
-        pointers.publish(spark, home, stored)
-    return spark.read.parquet(stored)
+    inputs = [read_table(spark, base, name) for name in MASTER_SOURCES]
+    return stage_for(inputs, "master", lambda: _new_master_table(spark, base))
 
 
 def _new_master_table(spark: SparkSession, base: str) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _at(spark: SparkSession, path: str):
@@ -44,11 +47,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def input_mark(*tables: DataFrame) -> str:
-    """A short mark of the files behind some tables; it changes when a file is added, removed or rewritten."""
-    found = []
-    for table in tables:
-        for path in table.inputFiles():
-            fs, place = _at(table.sparkSession, path)
-            status = fs.getFileStatus(place)
-            found.append(f"{path} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+    """A short mark of the files behind some tables; it changes when a file is added, removed or rewritten.
+
+    Spark lists the files in parallel, without reading them.  A folder with more files than there are tables
+    belongs to a table of many files and is listed as a whole.
+    """
+    files = sorted({unquote(path) for table in tables for path in table.inputFiles()})
+    in_folder = Counter(path.rpartition("/")[0] for path in files)
+    places = sorted({folder if in_folder[folder] > len(tables) else path for path in files for folder in [path.rpartition("/")[0]]})
+    if not places:
+        return "empty"
+    listed = tables[0].sparkSession.read.format("binaryFile").load(places).select("path", "length", "modificationTime")
+    row = F.xxhash64("path", "length", "modificationTime")
+    found = listed.agg(F.count("*"), F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF))), F.bit_xor(row)).first()
+    return hashlib.sha1(repr(tuple(found)).encode()).hexdigest()[:12]

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muletrace.sources import files
+from muletrace.sources import files, pointers
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -94,20 +95,32 @@ def stored_by(df: DataFrame, key: str, path: str) -> DataFrame:
     return rows
 
 
-def stage(df: DataFrame, name: str, path: str | None = None, reuse: bool = False) -> DataFrame:
+def stage(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Name an intermediate result.
 
     Without ``path`` it becomes a temporary view.  With ``path`` it is written
-    once as Parquet and read back, which cuts the lineage; with ``reuse`` an
-    existing finished output (a ``_SUCCESS`` marker) is read instead of recomputed.
+    once as Parquet and read back, which cuts the lineage.
     """
     spark = df.sparkSession
     if path is None:
         df.createOrReplaceTempView(name)
         return spark.table(name)
-    done = files.exists(spark, f"{path}/_SUCCESS")
-    if not (reuse and done):
-        write_parquet(df, path)
+    write_parquet(df, path)
     out = spark.read.parquet(path)
     out.createOrReplaceTempView(name)
     return out
+
+
+def stage_for(inputs: list[DataFrame], name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored result of ``build``, made once and read again as long as the files behind ``inputs`` are the same.
+
+    Only a completely written result is ever read, and each state of the inputs has results of its own.
+    """
+    spark = inputs[0].sparkSession
+    home = f"{shared_dir(spark)}/muletrace-tables/{name}-{files.input_mark(*inputs)}"
+    stored = pointers.current(spark, home)
+    if stored is None:
+        stored = pointers.new_version(home)
+        write_parquet(build(), stored)
+        pointers.publish(spark, home, stored)
+    return spark.read.parquet(stored)
