@@ -91,9 +91,11 @@ def format_trees(messages: DataFrame, branches: int | None = None, learned_role:
     ``messages`` has ``tree``, ``id``, ``parent``, ``role``, ``text`` and ``score``.  Branches of
     a tree are ranked by the mean score of their messages, then by length, then
     by id; the first ``branches`` are formatted, or all.  Null roles and texts count as
-    empty and null scores as zero.  Returns ``tree``, ``leaf``, ``branch`` (rank from 1),
+    empty and null scores as zero.  Messages with a null ``tree`` form one tree.  Returns ``tree``, ``leaf``, ``branch`` (rank from 1),
     ``formatted`` and ``learned`` (places of the texts under the loss mask).
     """
+    # A null inside a struct equals another one, so that messages without a tree find each other.
+    messages = messages.withColumn("tree", F.struct(F.col("tree").alias("name")))
     message = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     named = messages.withColumn("score", F.coalesce("score", F.lit(0.0)))
     paths = _stored(root_to_leaf_paths(messages), "branches")
@@ -112,7 +114,7 @@ def format_trees(messages: DataFrame, branches: int | None = None, learned_role:
     single = named.groupBy("tree", "id").agg(F.min(message).alias("message"))
     turns = F.sort_array(F.collect_list(F.struct((-F.col("back")).alias("at"), "message")))
     threads = paths.join(single, ["tree", "id"]).groupBy("tree", "leaf").agg(turns.alias("turns")).join(chosen, ["tree", "leaf"])
-    return threads.select("tree", "leaf", "branch", write("turns").alias("done")).select("tree", "leaf", "branch", "done.*")
+    return threads.select("tree", "leaf", "branch", write("turns").alias("done")).select(F.col("tree.name").alias("tree"), "leaf", "branch", "done.*")
 
 
 def conversation_trees(conversations: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def conversation_trees(conversations: DataFrame) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format every conversation, read the result back and describe it, to prove that nothing was lost.
 
-    Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (roles and texts), ``loss_chars`` and
+    Rows without a ``conv_id`` are one conversation.  Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (roles and texts), ``loss_chars`` and
     ``loss_sha256`` (the texts under the loss mask) and ``formatted_chars``.
     """
 

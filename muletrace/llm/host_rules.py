@@ -65,14 +65,23 @@ def text_measures(text: Column) -> Column:
 def shrunken_rates(hosts: DataFrame) -> DataFrame:
     """Add ``rate``: the share of failures of each host, drawn towards that of its peers.
 
-    ``hosts`` has ``documents`` and ``failures``.  The rates of all hosts give a beta
-    prior by their mean and variance, worth at least one document; hosts with few documents stay
-    close to the mean, and large ones keep their own rate.
+    ``hosts`` has ``documents`` and ``failures``.  All hosts together give a beta prior.  Its
+    mean is the failure rate of all documents; it is worth as many documents as
+    fit the spread between hosts, after taking out the spread that chance alone causes in hosts of
+    their sizes.  The more alike the hosts, the closer small ones stay to the mean; large
+    ones keep their own rate.
     """
-    share = F.col("failures") / F.col("documents")
-    mean, variance = hosts.agg(F.avg(share), F.var_pop(share)).first()
-    mean = mean or 0.0
-    worth = max(1.0, mean * (1 - mean) / variance - 1) if variance else 1.0
+    documents, failures = F.col("documents").cast("double"), F.col("failures").cast("double")
+    count, total, failed, squares, spread = hosts.agg(
+        F.count("*"), F.sum(documents), F.sum(failures), F.sum(documents**2), F.sum(failures**2 / documents)
+    ).first()
+    mean = failed / total if total else 0.0
+    worth = 1.0
+    if count > 1 and 0 < mean < 1:
+        # Share of the variance of single documents that lies between hosts.
+        chance = count - 1
+        between = ((spread - total * mean**2) / (mean * (1 - mean)) - chance) / max(total - squares / total - chance, 1e-9)
+        worth = min(max(1.0, 1 / between - 1), total) if between > 0 else total
     return hosts.withColumn("rate", (F.col("failures") + mean * worth) / (F.col("documents") + worth))
 
 

@@ -147,13 +147,13 @@ def predictor(spark: SparkSession, model: Model):
 
 
 def held_out(id_col: str = "doc_id") -> Column:
-    """The fifth of the documents that is kept from learning, by the checksum of the id."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+    """The fifth of the documents that is kept from learning, by the checksum of the id; those without an id are not."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def learn_from_documents(docs: DataFrame) -> Model:
     """Learn from the labelled documents that are not held out."""
-    return learn(docs.filter(~F.coalesce(held_out(), F.lit(False))))
+    return learn(docs.filter(~held_out()))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

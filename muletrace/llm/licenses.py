@@ -25,6 +25,15 @@ NOTICES = (
     ("mpl", "This file is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by", "Licensed under CC BY 4.0"),
+    ("lgpl", "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License"),
+    ("agpl", "This program is free software: you can redistribute it under the terms of the GNU Affero General Public License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    (
+        "boost",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license",
+    ),
 )
 #: Share of a notice's words that a line or window must hold.
 MIN_CONTAINMENT = 0.9
@@ -65,17 +74,20 @@ def scan_licenses(
     of the notices are ordered by their number of blocks in the whole corpus,
     rarest first.  A block that holds enough of a notice has one of the notice's
     first words (prefix), enough words at all (length) and enough words after the
-    first common one (position); pairs that pass are compared in full.
+    first common one (position); pairs that pass are compared in full.  Of notices
+    with nearly the same words, a block has the one of which it holds the largest share, or the longest on ties.
 
     Returns ``id_col``, ``n_words``, ``places`` (phrases found, with the number of
     their first word), ``notices`` (labels) and ``containment`` (of the best notice, 0
-    without one).  Null texts have no words.  Rows that share an id share their notices.
+    without one).  Null texts have no words.  Every row is judged by itself, whether its id is null or shared.
     """
     spark = docs.sparkSession
     plain = spark.createDataFrame([*enumerate(x[1] for x in notices)], "notice int, text string")
     printed = {r["notice"]: r["words"] for r in plain.select("notice", words_of(F.col("text")).alias("words")).collect()}
     wanted = {notice: [*dict.fromkeys(words)] for notice, words in printed.items()}
     longest = max(map(len, printed.values()))
+    within = lambda a, b: len({*wanted[a]} & {*wanted[b]}) >= min_containment * len(wanted[a]) - 1e-9
+    alike = {a: [b for b in wanted if a != b and (within(a, b) or within(b, a))] for a in wanted}
     known = F.array(*map(F.lit, sorted({w for words in wanted.values() for w in words})))
 
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -95,28 +107,35 @@ def scan_licenses(
         F.coalesce(places, F.array().cast("array<struct<at:int,label:string>>")).alias("places"),
         F.filter(let(F.transform(F.split(text, "\n"), words_of), blocks), lambda words: F.size(words) >= fewest).alias("blocks"),
     ).write.parquet(path)
+    row = ["file_name", "row_index"]
     rows = spark.read.parquet(path)
-
-    found = rows.select(id_col, F.explode("blocks").alias("words"))
+    found = rows.select(*[f"_metadata.{c}" for c in row], F.posexplode("blocks").alias("block", "words"))
     counts = {r["word"]: r["blocks"] for r in found.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("blocks")).collect()}
     order = sorted({w for words in wanted.values() for w in words}, key=lambda w: (counts.get(w, 0), w))
     prefixes = []
     for notice, words in wanted.items():
         ranked, need = sorted(words, key=order.index), ceil(min_containment * len(words) - 1e-9)
-        prefixes += [(notice, notices[notice][0], ranked, need, at, w) for at, w in enumerate(ranked[: len(ranked) - need + 1])]
-    templates = spark.createDataFrame(prefixes, "notice int, label string, wanted array<string>, need int, place int, word string")
+        prefixes += [(notice, alike[notice], notices[notice][0], ranked, need, at, w) for at, w in enumerate(ranked[: len(ranked) - need + 1])]
+    templates = spark.createDataFrame(
+        prefixes, "notice int, alike array<int>, label string, wanted array<string>, need int, place int, word string"
+    )
 
     ranked = F.array_intersect(F.array(*map(F.lit, order)), F.col("words"))
-    placed = found.select(id_col, ranked.alias("words")).select(id_col, "words", F.posexplode("words").alias("at", "word"))
+    placed = found.select(*row, "block", ranked.alias("words")).select(*row, "block", "words", F.posexplode("words").alias("at", "word"))
     rest = F.least(F.size("wanted") - F.col("place"), F.size("words") - F.col("at"))
     held = F.size(F.array_intersect("words", "wanted"))
     # The notices are a fixed list, whatever the size of the corpus.
     pairs = placed.join(F.broadcast(templates), "word").filter((F.size("words") >= F.col("need")) & (rest >= F.col("need")) & (held >= F.col("need")))
-    best = pairs.groupBy(id_col).agg(
-        F.array_sort(F.collect_set("label")).alias("notices"), F.max(held / F.size("wanted")).alias("containment")
+    held_notice = F.struct("notice", "alike", "label", (held / F.size("wanted")).alias("share"), F.size("wanted").alias("size"))
+    in_block = pairs.groupBy(*row, "block").agg(F.collect_set(held_notice).alias("held"))
+    better = lambda a, b: F.array_contains(b["alike"], a["notice"]) & (F.struct(a["share"], a["size"]) > F.struct(b["share"], b["size"]))
+    own = F.filter("held", lambda n: ~F.exists("held", lambda other: better(other, n)))
+    best = in_block.select(*row, F.explode(own).alias("n")).groupBy(*row).agg(
+        F.array_sort(F.collect_set("n.label")).alias("notices"), F.max("n.share").alias("containment")
     )
-    return rows.drop("blocks").join(best, id_col, "left").select(
-        id_col, "n_words", "places", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"), F.coalesce("containment", F.lit(0.0)).alias("containment")
+    texts = rows.select(F.struct(id_col, "n_words", "places").alias("text"), *[f"_metadata.{c}" for c in row])
+    return texts.join(best, row, "left").select(
+        "text.*", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"), F.coalesce("containment", F.lit(0.0)).alias("containment")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import string
 import zlib
@@ -26,8 +27,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
 #: Words with a digit or an @; only they can be personal data of these kinds.
 MARKED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
-#: Runs of marked words in the labelled table, and the most words of each.
-TRAINING_RUNS, TRAINING_WORDS = 4_000, 16
+#: Runs of marked words in the labelled table, the most words of each, and the written examples beside them.
+TRAINING_RUNS, TRAINING_WORDS, EXAMPLES = 4_000, 16, 3_000
+#: Digits of a phone number; with fewer or more, a number that is no card is not personal.
+PHONE_DIGITS = range(7, 16)
 #: Cells into which shape features are hashed, and the passes of the training.
 FEATURES, EPOCHS = 1 << 12, 60
 #: Words times runs that are decoded together.
@@ -78,7 +81,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 def shape(word: str) -> str:
     """The word's shape: letters as a or A and digits as 9, where longer runs of letters count once."""
-    plain = re.sub(r"[0-9]", "9", word[:64])
+    plain = re.sub(r"[0-9]", "9", word)
     return re.sub(r"[^\W\d_A-Z]+", "a", re.sub(r"[A-Z]+", "A", plain))
 
 
@@ -110,9 +113,11 @@ def runs(text: str) -> list[Run]:
         else:
             places.append([m.span()])
     found = []
-    for run in places:
-        before = text[max(run[0][0] - 30, 0) : run[0][0]].split()[-1:]
-        after = text[run[-1][1] : run[-1][1] + 30].split()[:1]
+    starts, ends = [run[0][0] for run in places], [run[-1][1] for run in places]
+    between = [text[a:b].split() for a, b in zip([0, *ends], [*starts, len(text)], strict=True)]
+    for number, run in enumerate(places):
+        before, after = between[number][-1:], between[number + 1][:1]
+        cue = "".join(before).strip(":.,;()").lower()
         shapes = [shape(w) for w in ["".join(before), *(text[a:b] for a, b in run), "".join(after)]]
         rows = [
             (
@@ -122,6 +127,7 @@ def runs(text: str) -> list[Run]:
                 feature("checks", checks(text[slice(*run[i - 1])])),
                 feature("before", shapes[i - 1]),
                 feature("after", shapes[i + 1]),
+                feature("cue", cue),
             )
             for i in range(1, len(shapes) - 1)
         ]
@@ -234,7 +240,7 @@ def added_spans(text: str, found: list[Run], decoded: list[np.ndarray], known: l
                 j += 1
             if path[i]:
                 start, end = run.places[i][0], run.places[j - 1][1]
-                inner = text[start:end].lstrip("([{<\"'")
+                inner = text[start:end].lstrip("[{<\"'" if ")" in text[start:end] else "([{<\"'")
                 start = end - len(inner)
                 end = start + len(inner.rstrip(".,;:!?)]}>\"'"))
                 if start < end and not any(s.start < end and start < s.end for s in known):
@@ -258,6 +264,8 @@ def labelled_runs(docs: DataFrame, text_col: str = "text", most: int = TRAINING_
     """A small labelled table: at most ``most`` different runs of marked words with the patterns' labels.
 
     The runs are chosen by hash from all texts, so the table is the same at every run.
+    Runs in which the patterns may have missed something, because words outside all spans have an @ or
+    as many digits as a phone number, are left out.
     """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -266,6 +274,9 @@ def labelled_runs(docs: DataFrame, text_col: str = "text", most: int = TRAINING_
             for text in batch["text"].dropna():
                 spans = pattern_spans(text)
                 for run in runs(text):
+                    other = "".join(text[slice(*place)] for place, label in zip(run.places, labels(run, spans), strict=True) if not label)
+                    if "@" in other or len(digits_of(other)) in PHONE_DIGITS:
+                        continue
                     cut = slice(0, TRAINING_WORDS)
                     seen.add((tuple(run.features[cut].ravel().tolist()), tuple(labels(run._replace(places=run.places[cut]), spans))))
             yield pd.DataFrame([*seen], columns=["features", "labels"])
@@ -274,11 +285,59 @@ def labelled_runs(docs: DataFrame, text_col: str = "text", most: int = TRAINING_
     return found.distinct().orderBy(F.xxhash64("features", "labels"), "features", "labels").limit(most)
 
 
+def written_examples(count: int = EXAMPLES, seed: int = 1) -> Iterator[tuple[str, list[Span]]]:
+    """Made-up lines with personal data in forms that no pattern covers, or with other numbers, and the spans to find.
+
+    The forms are phone numbers without a country code, addresses at local or non-ASCII
+    domains, IP numbers of version 6, and card numbers with dots or slashes.
+    """
+    pick = random.Random(seed)
+    digits = lambda n: "".join(pick.choices(string.digits, k=n))
+    number = lambda form: re.sub("9+", lambda m: digits(len(m[0])), form)
+    words = lambda n: ["".join(pick.choices(string.ascii_lowercase, k=pick.randint(2, 9))) for _ in range(n)]
+
+    def card() -> str:
+        start = f"4{digits(14)}"
+        whole = next(start + d for d in string.digits if luhn(start + d))
+        return pick.choice("./").join(whole[i : i + 4] for i in range(0, 16, 4))
+
+    personal = {
+        0: (("mail", "email", "write to", "contact", "from"), lambda: f"{words(1)[0]}@{pick.choice(['localhost', 'intranet', 'bücher.example', 'café-nord.example'])}"),
+        1: (("host", "server", "address", "client", "ip"), lambda: ":".join([f"2001:db{digits(1)}", *(f"{pick.randrange(4096, 65536):x}" for _ in range(6))])),
+        2: (("card", "visa", "paid with", "credit card"), card),
+        3: (
+            ("phone", "tel", "call", "fax", "mobile", "ring", "telephone", "dial"),
+            lambda: number(pick.choice(["(999) 999-9999", "999-999-9999", "0999 9999999", "099 999 99999", "0999/999999", "999.999.9999"])),
+        ),
+    }
+    other = (
+        "2099-09-09", "09.09.2099", "9/9/2099", "99:99", "99:99:99", "v9.99.9", "9.9.9", "9,999.99", "$99", "99%", "978-9-99-999999-9", "#99999", "1999",
+        "9999999999999999", "9999 9999 9999 9999", "99-99", "99.9999,99.9999", "20999999999999", "999999999", "INV-2099-999999", "x99f9a99c9", "999 999", "99 000 000", "9999x9999",
+    )
+    places = ("on", "at", "version", "order", "page", "invoice", "isbn", "id", "number", "about", "since", "costs", "total", "key", "token", "part")
+    for _ in range(count):
+        before, after = " ".join(words(pick.randint(0, 3))), " ".join(words(pick.randint(0, 3)))
+        if pick.random() < 0.4:
+            kind = pick.choice([0, 1, 2, 3, 3, 3])
+            cues, value = personal[kind]
+            lead = f"{before} {pick.choice(cues)}{pick.choice(['', ':', '.'])} ".lstrip()
+            found = value()
+            yield f"{lead}{found}{pick.choice(['', '.', ','])} {after}", [Span(len(lead), len(lead) + len(found), kind)]
+        else:
+            value = f"{pick.getrandbits(160):040x}" if pick.random() < 0.1 else number(pick.choice(other))
+            if not luhn(digits_of(value)):
+                yield f"{before} {pick.choice([*places, *words(4)])} {value} {after}", []
+
+
 def learn(labelled: DataFrame) -> Field:
-    """Train the field on a small labelled table; an empty one gives a field that adds nothing."""
+    """Train the field on a small labelled table and on written examples of what the patterns miss."""
     rows = labelled.toPandas()
     targets = [[*map(int, x)] for x in rows["labels"]]
     features = [np.array(x, int).reshape(len(y), -1) for x, y in zip(rows["features"], targets, strict=True)]
+    for text, spans in written_examples():
+        for run in runs(text):
+            features.append(run.features)
+            targets.append(labels(run, spans))
     return train(features, targets)
 
 

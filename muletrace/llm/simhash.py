@@ -140,15 +140,14 @@ def search_plan(bits: np.ndarray, rows: int, distance: int) -> list[Part]:
 def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
     """Pairs of different fingerprints at most ``distance`` bits apart.
 
-    ``prints`` has distinct fingerprints in ``print`` and a name for each in
-    ``first``.  Each part of the plan joins the fingerprints, with up to its
+    ``prints`` has distinct fingerprints in ``print``.  Each part of the plan joins the fingerprints, with up to its
     radius of bits changed, to those that have exactly these bits; the full
-    distance is then checked inside the join.  Returns ``src`` and ``dst``, which
-    may repeat.
+    distance is then checked inside the join.  Returns the fingerprints ``src`` and
+    ``dst``; pairs may repeat.
     """
     sample = prints.orderBy(F.xxhash64("print")).limit(SAMPLE_ROWS).select("print").toPandas()["print"].to_numpy("int64")
     if len(sample) < 2:
-        return prints.select(F.col("first").alias("src"), F.col("first").alias("dst")).limit(0)
+        return prints.select(F.col("print").alias("src"), F.col("print").alias("dst")).limit(0)
     bits = np.unpackbits(sample.astype(">i8").view(np.uint8).reshape(-1, 8), axis=1)[:, ::-1].astype(np.float64)
     plan = search_plan(bits, prints.count(), distance)
     own = [F.struct(F.lit(i).alias("part"), F.col("print").bitwiseAND(F.lit(p.mask)).alias("key")) for i, p in enumerate(plan)]
@@ -157,14 +156,10 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
         for i, p in enumerate(plan)
         for flip in p.flips()
     ]
-    index = prints.select(F.inline(F.array(*own)), "print", "first")
-    probes = prints.select(F.inline(F.array(*near)), F.col("print").alias("other"), F.col("first").alias("src"))
-    apart = F.bit_count(F.col("print").bitwiseXOR(F.col("other")))
-    return (
-        probes.join(index, ["part", "key"])
-        .filter((F.col("other") < F.col("print")) & (apart <= distance))
-        .select("src", F.col("first").alias("dst"))
-    )
+    index = prints.select(F.inline(F.array(*own)), F.col("print").alias("dst"))
+    probes = prints.select(F.inline(F.array(*near)), F.col("print").alias("src"))
+    apart = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
+    return probes.join(index, ["part", "key"]).filter((F.col("src") < F.col("dst")) & (apart <= distance)).select("src", "dst")
 
 
 def near_duplicates(
@@ -174,7 +169,8 @@ def near_duplicates(
 
     Texts are linked when their fingerprints differ in at most ``distance`` bits;
     a group is what links reach, directly or in chains, and is named by its
-    smallest id.  Equal fingerprints are searched once, so large groups of copies
+    smallest id; texts without an id link others like any text, and a group without any id has
+    a null name.  Equal fingerprints are searched once, so large groups of copies
     cost no more than single texts.  Null and empty texts all have fingerprint
     zero.  Returns ``id_col``, ``fingerprint`` (a long) and ``component_id``, one row
     per input row.
@@ -185,9 +181,11 @@ def near_duplicates(
     rows = spark.read.parquet(f"{path}/rows")
     rows.groupBy(F.col("fingerprint").alias("print")).agg(F.min(id_col).alias("first")).write.parquet(f"{path}/distinct")
     prints = spark.read.parquet(f"{path}/distinct")
-    groups = connected_components(close_pairs(prints.filter("first is not null"), distance))
-    named = prints.join(groups, F.col("first") == F.col("node"), "left").select(
-        F.col("print").alias("fingerprint"), F.coalesce("component", "first").alias("component_id")
+    groups = connected_components(close_pairs(prints, distance)).join(prints, F.col("node") == F.col("print"))
+    names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    linked = groups.join(names, "component").select("node", F.struct("component_id").alias("of"))
+    named = prints.join(linked, F.col("print") == F.col("node"), "left").select(
+        F.col("print").alias("fingerprint"), F.coalesce("of", F.struct(F.col("first").alias("component_id")))["component_id"].alias("component_id")
     )
     return rows.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
 

@@ -165,8 +165,12 @@ def test_license_join_equals_comparing_all_pairs(spark):
         texts.append(" ".join(pick.sample(notice, max(1, len(notice) - pick.randint(0, 3))) + pick.choices(words, k=3)))
     for r in licenses.scan_licenses(docs_of(spark, texts)).collect():
         own = set(texts[r.doc_id].split())
-        shares = [(label, len(own & w) / len(w)) for label, n in licenses.NOTICES for w in [set(re.findall("[a-z0-9]+", n.lower()))]]
-        assert set(r.notices) == {label for label, share in shares if share >= licenses.MIN_CONTAINMENT - 1e-9}
+        sets = [(label, set(re.findall("[a-z0-9]+", n.lower()))) for label, n in licenses.NOTICES]
+        held = [(len(own & w) / len(w), len(w), label, w) for label, w in sets if len(own & w) / len(w) >= licenses.MIN_CONTAINMENT - 1e-9]
+        # Of two notices with nearly the same words, only the better match counts.
+        alike = lambda a, b: len(a & b) / min(len(a), len(b)) >= licenses.MIN_CONTAINMENT - 1e-9
+        best = {x[2] for x in held if not any(y[:2] > x[:2] and alike(x[3], y[3]) for y in held)}
+        assert set(r.notices) == best
 
 
 def test_wrapped_license_notices_are_found(spark):
