@@ -9,17 +9,22 @@ from muletrace.llm import bpe, decontaminate, language, personal_data, simhash
 from muletrace.sources.sinks import new_work_path
 
 
-def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which a language can be determined.
+def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str, accepted: tuple[str, ...] | None = None) -> DataFrame:
+    """Keep the documents in which a language can be determined, and note it where ``lang`` is null.
 
-    If none could be learned, because no document outside the held-out ones has a
-    label, every document with a letter stays.
+    With ``accepted``, only documents whose main language, as determined from the text, is one of these
+    stay.  If no language could be learned, because no document outside the held-out ones has a
+    label, every document with a letter stays as it is.
     """
     model = language.learn_from_documents(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     predict = language.predictor(spark, model)
-    return docs.filter(predict("text")["lang"] != language.UNDETERMINED)
+    # Packed rows cannot clash with the new column, whatever their own columns are called.
+    judged = docs.select(F.struct("*").alias("row"), predict("text")["lang"].alias("found"))
+    wanted = F.col("found") != language.UNDETERMINED if accepted is None else F.col("found").isin(*accepted)
+    named = F.coalesce("row.lang", "found").alias("lang")
+    return judged.filter(wanted).select(*[named if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +35,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     that repeat both id and text, one stays.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.md5("text").alias("digest"))
-    keyed = docs.withColumn("key", key)
-    groups = simhash.near_duplicates(keyed.select("key", "text"), id_col="key")
-    first = groups.filter("key = component_id").groupBy("key").agg(F.count("*").alias("rows"))
-    kept = keyed.join(first, "key")
-    once, repeated = kept.filter("rows = 1"), kept.filter("rows > 1").dropDuplicates(["key"])
-    return once.select(*docs.columns).union(repeated.select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    groups = simhash.near_duplicates(docs.select(key.alias("key"), "text"), id_col="key")
+    path = new_work_path(spark, "kept-documents")
+    groups.filter("key = component_id").groupBy("key").agg((F.count("*") > 1).alias("repeated")).write.parquet(path)
+    kept = spark.read.parquet(path)
+    # Few rows repeat both id and text, so only the first join moves the texts.
+    once = rows.join(kept.filter("not repeated"), "key")
+    one_of_each = rows.join(kept.filter("repeated"), "key").dropDuplicates(["key"])
+    return once.select("row.*").union(one_of_each.select("row.*"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
