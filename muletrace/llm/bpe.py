@@ -80,6 +80,14 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+#: Lower-case forms of letters added in Unicode 16 and 17, which Python's tables lack.
+NEW_LOWER_CASE = {
+    0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+    **{c: c + 0x20 for c in range(0x10D50, 0x10D66)},
+    **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)},
+}
+
+
 class WordCodec:
     """Encoder for a vocabulary with an end-of-word mark, from its JSON file's content.
 
@@ -110,7 +118,12 @@ class WordCodec:
     def _chunk(self, chunk: str) -> bytes:
         # Lower-casing goes by single characters, so a final sigma has no form of its own.
         plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        return b"".join(map(self.words.__getitem__, self.pattern.findall(plain)))
+        if plain.isascii():
+            return b"".join(map(self.words.__getitem__, self.pattern.findall(plain)))
+        plain = plain.translate(NEW_LOWER_CASE)
+        # Characters that this Unicode version does not know are cut like symbols, whatever the pattern's library makes of them.
+        known = "".join("\ufffd" if unicodedata.category(c) == "Cn" else c for c in plain)
+        return b"".join(self.words[plain[m.start() : m.end()]] for m in self.pattern.finditer(known))
 
     def _plain(self, text: str) -> bytes:
         # str.split also cuts at the separators U+001C to U+001F, which are no white space here.

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from math import ceil
 
 import numpy as np
@@ -19,6 +20,8 @@ from muletrace.llm.batches import small
 SHINGLE_WORDS, MIN_CONTAINMENT = 5, 0.8
 #: Characters of item texts that are searched in one pass and shipped to every worker.
 BLOCK_CHARS = 16_000_000
+#: Items whose shingles a worker keeps at hand; those of others are made again when they are needed.
+KEPT_ITEMS = 4_096
 WORDS = re.compile(r"\w+")
 FOUND = "array<struct<item:int, containment:double>>"
 
@@ -32,6 +35,11 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mixed
 
 
+def shingles_of(words: list[str], width: int) -> set[tuple[str, ...]]:
+    """All runs of ``width`` words; a text with fewer words is one run."""
+    return set(zip(*(words[i:] for i in range(min(width, len(words)))), strict=False))
+
+
 def word_hashes(words: list[str]) -> np.ndarray:
     return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
 
@@ -49,41 +57,61 @@ class ItemIndex:
     """
 
     def __init__(self, texts: list[str], min_containment: float, shingle_words: int):
-        self.least = min_containment
-        self.shingles: list[set[tuple[str, ...]]] = []
-        self.signed: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        self.texts, self.least, self.shingle_words = texts, min_containment, shingle_words
+        signed: dict[int, list[np.ndarray]] = defaultdict(list)
+        owners: dict[int, list[np.ndarray]] = defaultdict(list)
         for item, text in enumerate(texts):
             words = WORDS.findall(text.lower())
             width = min(shingle_words, len(words))
-            self.shingles.append(set(zip(*(words[i:] for i in range(width)), strict=False)))
             if width:
                 hashes = np.unique(shingle_hashes(word_hashes(words), width))
                 largest = 1 << (len(hashes) - 1).bit_length()
-                for h in hashes[: int((1 - min_containment) * largest + 1e-9) + 1].tolist():
-                    self.signed[width][h].append(item)
-        self.sieves = {}
-        for width, signed in self.signed.items():
+                signed[width].append(hashes[: int((1 - min_containment) * largest + 1e-9) + 1])
+                owners[width].append(np.full(len(signed[width][-1]), item, np.int32))
+        # For each width, the signed hashes in order and the item of each.
+        self.signed, self.sieves = {}, {}
+        for width, parts in signed.items():
+            hashes = np.concatenate(parts)
+            order = np.argsort(hashes, kind="stable")
+            self.signed[width] = hashes[order], np.concatenate(owners[width])[order]
             self.sieves[width] = np.zeros(1 << 20, bool)
-            self.sieves[width][np.array(list(signed), np.uint64) >> np.uint64(44)] = True
+            self.sieves[width][hashes >> np.uint64(44)] = True
+        self.shingles = lru_cache(KEPT_ITEMS)(self._shingles)
+
+    def _shingles(self, item: int) -> set[tuple[str, ...]]:
+        return shingles_of(WORDS.findall(self.texts[item].lower()), self.shingle_words)
 
     def search(self, text: str) -> list[tuple[int, float]]:
         """The items that a text holds, with the share of their shingles found in it."""
         words = WORDS.findall(text.lower())
         hashes, found = word_hashes(words), []
-        for width, signed in self.signed.items():
+        for width, (signed, items) in self.signed.items():
             runs = shingle_hashes(hashes, width)
-            runs = runs[self.sieves[width][runs >> np.uint64(44)]]
-            candidates = {item for h in runs.tolist() for item in signed.get(h, ())}
+            runs = np.unique(runs[self.sieves[width][runs >> np.uint64(44)]])
+            first, last = np.searchsorted(signed, runs), np.searchsorted(signed, runs, side="right")
+            candidates = {item for a, b in zip(first, last, strict=True) if a < b for item in items[a:b].tolist()}
             if candidates:
-                own = set(zip(*(words[i:] for i in range(width)), strict=False))
+                own = shingles_of(words, width)
                 for item in sorted(candidates):
-                    wanted = self.shingles[item]
+                    wanted = self.shingles(item)
                     held = len(wanted & own)
                     if held >= self.least * len(wanted) - 1e-9:
                         found.append((item, held / len(wanted)))
         return found
 
 
+_latest: dict[tuple, ItemIndex] = {}
+
+
+def _index(shared, name: str, min_containment: float, shingle_words: int) -> ItemIndex:
+    """This worker's index of a broadcast block of items; it outlives the task, and the next block replaces it."""
+    key = name, min_containment, shingle_words
+    if key not in _latest:
+        _latest.clear()
+        _latest[key] = ItemIndex(shared.value, min_containment, shingle_words)
+    return _latest[key]
+
+
 def searches(items: DataFrame, min_containment: float = MIN_CONTAINMENT, shingle_words: int = SHINGLE_WORDS, text_col: str = "text"):
     """Column functions that find the items in a text, each with the item rows that it covers.
 
@@ -99,9 +127,11 @@ def searches(items: DataFrame, min_containment: float = MIN_CONTAINMENT, shingle
 
 
 def _search(shared, min_containment: float, shingle_words: int):
+    name = uuid.uuid4().hex
+
     @F.pandas_udf(FOUND)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = ItemIndex(shared.value, min_containment, shingle_words)
+        index = _index(shared, name, min_containment, shingle_words)
         for texts in small(batches):
             yield pd.Series([[{"item": i, "containment": c} for i, c in index.search(t or "")] for t in texts], dtype=object)
 

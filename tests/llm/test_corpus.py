@@ -73,6 +73,41 @@ def test_token_ids_and_text_equal_the_library(spark, odd):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_cut_like_in_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as fh:
+        codec = bpe.WordCodec(fh.read())
+    texts = [f"a{chr(c)}b1{chr(c)}2" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for at in range(0, len(texts), 50_000):
+        part = texts[at : at + 50_000]
+        known = library.encode_batch(part, add_special_tokens=False)
+        assert [t for t, k in zip(part, known, strict=True) if np.frombuffer(codec.encode(t), "<u4").tolist() != k.ids] == []
+
+
+def test_benchmark_search_equals_comparing_all_pairs(spark):
+    pick = random.Random(8)
+    word = lambda: f"w{pick.randrange(300)}"
+    items = [[word() for _ in range(pick.choice([1, 3, 5, 8, 30, 90]))] for _ in range(60)] + [[]]
+    texts = []
+    for _ in range(150):
+        item = [w if pick.random() > 0.02 else "changed" for w in pick.choice(items)]
+        texts.append(" ".join([word() for _ in range(pick.randrange(200))] + item + [word() for _ in range(pick.randrange(50))]))
+    runs = lambda words, width: {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+    wanted = {}
+    for number, text in enumerate(texts):
+        for item, words in enumerate(items):
+            if own := runs(words, min(5, len(words))) if words else None:
+                share = len(own & runs(text.split(), min(5, len(words)))) / len(own)
+                if share >= 0.8 - 1e-9:
+                    wanted[number, item] = pytest.approx(share)
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string")
+    found = {(r.doc_id, r.item_id): r.containment for r in decontaminate.find_items(docs_of(spark, texts), table).collect()}
+    assert found == wanted and len(found) > 150
+
+
 def test_token_counts_equal_the_library_in_any_chunks():
     import sentencepiece
 
