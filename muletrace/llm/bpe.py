@@ -88,6 +88,19 @@ NEW_LOWER_CASE = {
 }
 
 
+#: Letters added after Unicode 16.  The library cuts them like symbols.
+NEWER_LETTERS = re.compile(
+    "[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    "\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    "\U00011DB0-\U00011DDB\U00011DF1\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF3"
+    "\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    "\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    "\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5"
+    "\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E"
+    "\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
+)
+
+
 class WordCodec:
     """Encoder for a vocabulary with an end-of-word mark, from its JSON file's content.
 
@@ -121,8 +134,7 @@ class WordCodec:
         if plain.isascii():
             return b"".join(map(self.words.__getitem__, self.pattern.findall(plain)))
         plain = plain.translate(NEW_LOWER_CASE)
-        # Characters that this Unicode version does not know are cut like symbols, whatever the pattern's library makes of them.
-        known = "".join("\ufffd" if unicodedata.category(c) == "Cn" else c for c in plain)
+        known = NEWER_LETTERS.sub("\ufffd", plain)
         return b"".join(self.words[plain[m.start() : m.end()]] for m in self.pattern.finditer(known))
 
     def _plain(self, text: str) -> bytes:
