@@ -20,6 +20,8 @@ from muletrace.sources.sinks import new_work_path
 BITS = 64
 #: Fingerprints on which the search plan is fitted; the search itself covers all of them.
 SAMPLE_ROWS = 2_000
+#: Fingerprints of more than this share of all rows are handled without a shuffle.
+COMMON_SHARE = 0.001
 #: How often each of the 8 bits is set in each byte value, highest bit first.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
@@ -179,15 +181,21 @@ def near_duplicates(
     path = new_work_path(spark, "fingerprints")
     docs.select(F.col(id_col), fingerprint_udf(shingle_words)(F.col(text_col)).alias("fingerprint")).write.parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
-    rows.groupBy(F.col("fingerprint").alias("print")).agg(F.min(id_col).alias("first")).write.parquet(f"{path}/distinct")
+    rows.groupBy(F.col("fingerprint").alias("print")).agg(F.min(id_col).alias("first"), F.count("*").alias("copies")).write.parquet(f"{path}/distinct")
     prints = spark.read.parquet(f"{path}/distinct")
     groups = connected_components(close_pairs(prints, distance)).join(prints, F.col("node") == F.col("print"))
     names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     linked = groups.join(names, "component").select("node", F.struct("component_id").alias("of"))
-    named = prints.join(linked, F.col("print") == F.col("node"), "left").select(
-        F.col("print").alias("fingerprint"), F.coalesce("of", F.struct(F.col("first").alias("component_id")))["component_id"].alias("component_id")
-    )
-    return rows.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+    group = F.coalesce("of", F.struct(F.col("first").alias("component_id")))["component_id"]
+    prints.join(linked, F.col("print") == F.col("node"), "left").select(
+        F.col("print").alias("fingerprint"), group.alias("component_id"), "copies"
+    ).write.parquet(f"{path}/named")
+    named = spark.read.parquet(f"{path}/named")
+    # At most 1 / COMMON_SHARE fingerprints are common, so they can be broadcast; any other one has few rows.
+    common = F.col("copies") > COMMON_SHARE * rows.count()
+    hot, cold = F.broadcast(named.filter(common)), named.filter(~common)
+    matched = rows.join(hot, "fingerprint").unionByName(rows.join(hot, "fingerprint", "left_anti").join(cold, "fingerprint"))
+    return matched.select(id_col, "fingerprint", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
