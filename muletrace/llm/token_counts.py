@@ -1,4 +1,4 @@
-"""Token counts of texts from a compiled finite-state view of a piece vocabulary."""
+"""Token counts of texts for a piece vocabulary, word by word, with long texts counted in chunks."""
 
 from __future__ import annotations
 
