@@ -19,7 +19,8 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str, accepted: t
     model = language.learn_from_documents(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    predict = language.predictor(spark, model)
+    # Spark would run a deterministic function twice: to filter, and again for the column.
+    predict = language.predictor(spark, model).asNondeterministic()
     # Packed rows cannot clash with the new column, whatever their own columns are called.
     judged = docs.select(F.struct("*").alias("row"), predict("text")["lang"].alias("found"))
     wanted = F.col("found") != language.UNDETERMINED if accepted is None else F.col("found").isin(*accepted)
