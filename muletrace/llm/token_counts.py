@@ -1,9 +1,8 @@
-"""Token counts of texts for a piece vocabulary, word by word, with long texts counted in chunks."""
+"""Token counts of texts by a transducer that is compiled from a piece vocabulary."""
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,96 +18,128 @@ from muletrace.llm.bpe import Cache, merge_symbols
 SPACE = "▁"
 #: Characters of one chunk; longer texts are counted chunk by chunk.
 CHUNK_CHARS = 1 << 16
+#: States that a worker keeps before it compiles afresh.
+MOST_STATES = 250_000
 #: Model-file codes of the piece kinds that text can produce.
 NORMAL, USER_DEFINED, UNUSED = 1, 4, 5
 
 
-class Passage(NamedTuple):
-    """What a chunk does to the count, whatever stands around it.
+class State(dict):
+    """What the text so far means for the tokens to come; maps each next letter to a state and a change in the count.
 
-    ``head`` and ``tail`` are the unfinished units at its ends and ``count`` the
-    tokens between them.  A chunk without a boundary has ``count`` None and
-    only a head.
+    ``starts`` has an entry for each place from which a piece may still grow past the
+    end: the letters since then, the token before them (empty if no piece could
+    join the two), and the tokens counted since then.
+    """
+
+    __slots__ = ("machine", "starts")
+
+    def __init__(self, machine: TokenCounter, starts: tuple):
+        self.machine, self.starts = machine, starts
+
+    def __missing__(self, letter: str) -> tuple[State, int]:
+        made = self[letter] = self.machine.transition(self.starts, letter)
+        return made
+
+
+class StateMap(NamedTuple):
+    """Where a chunk leads from any state, and the tokens that it adds on the way.
+
+    After a letter that no piece joins to the one before, the state no longer
+    depends on where the chunk was entered.  ``head`` has the letters up to there;
+    ``count`` and ``exit`` say what the rest does.  Without such a letter, ``exit`` is None.
     """
 
     head: str
-    count: int | None
-    tail: str
+    count: int
+    exit: State | None
 
 
 class TokenCounter:
-    """A transducer that reads a text unit by unit and emits token counts.
+    """A deterministic transducer from letters to token counts.
 
-    A unit is a run of spaces with the characters up to the next space.  No
-    piece reaches across units, so the state between two units is always the
-    same and each transition is labelled with the unit's token count.  Labels
-    are compiled when a unit is first met, by merging its characters in the
-    vocabulary's order.  No piece holds a line feed, which is a unit by itself.
+    Pieces in a row are the encoding of a text exactly if each two neighbours are the
+    encoding of their own letters.  So exactly one token ends at each letter, given the
+    tokens that end before it, and pieces of bounded length need a bounded past.
+    Transitions are annotated with the change in the number of tokens, which is negative
+    where a longer token replaces several.  A state is compiled when a text first reaches it.
     """
 
     def __init__(self, model: bytes):
         spec = sentencepiece_model_pb2.ModelProto()
         spec.ParseFromString(model)
-        self.ranks = {p.piece: -p.score for p in spec.pieces if p.type in (NORMAL, USER_DEFINED, UNUSED)}
-        inner = {p[i : i + 2] for p in self.ranks for i in range(len(p) - 1)}
-        if any(b == SPACE and a != SPACE or "\n" in (a, b) for a, b in inner):
-            raise ValueError("this vocabulary has pieces that reach across words")
-        # Marks that no piece joins to a preceding letter can be counted by themselves.
-        self.marks = "".join(m for m in ".,;:!?" if not any(b == m and a.isalpha() for a, b in inner))
+        ranks = {p.piece: -p.score for p in spec.pieces if p.type in (NORMAL, USER_DEFINED, UNUSED)}
+        self.pieces = {p: p for p in ranks}
+        self.growing = {p[:i]: p[:i] for p in ranks for i in range(1, len(p))}
+        self.inner = {p[i : i + 2] for p in ranks for i in range(len(p) - 1)}
         self.merges = {}
-        for piece, rank in self.ranks.items():
+        for piece, rank in ranks.items():
             for cut in range(1, len(piece)):
                 a, b = piece[:cut], piece[cut:]
-                if (a in self.ranks or cut == 1) and (b in self.ranks or len(b) == 1):
+                if (a in ranks or cut == 1) and (b in ranks or len(b) == 1):
                     self.merges[a, b] = rank, piece
-        self.units = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
-        self.transitions = Cache(self._emitted)
-
-    def _emitted(self, unit: str) -> int:
-        if unit[-1] in self.marks and unit[-2:-1].isalpha():
-            return self.transitions[unit[:-1]] + self.transitions[unit[-1]]
-        return sum(1 if s in self.ranks else len(s.encode("utf-8")) for s in merge_symbols(list(unit), self.merges))
-
-    def passage(self, chunk: str) -> Passage:
-        units = self.units.findall(chunk)
-        if len(units) < 2:
-            return Passage(chunk, None, "")
-        return Passage(units[0], sum(map(self.transitions.__getitem__, units[1:-1])), units[-1])
-
-    def join(self, a: Passage, b: Passage) -> Passage:
-        """The passage of two chunks in a row; associative, so a scan may pair chunks in any order."""
-        if a.count is None and b.count is None:
-            return self.passage(a.head + b.head)
-        if a.count is None:
-            first = self.passage(a.head + b.head)
-            return Passage(first.head, self._inside(first) + b.count, b.tail)
-        if b.count is None:
-            last = self.passage(a.tail + b.head)
-            return Passage(a.head, a.count + self._inside(last, True), last.tail if last.count is not None else last.head)
-        return Passage(a.head, a.count + self._whole(a.tail + b.head) + b.count, b.tail)
-
-    def _inside(self, p: Passage, front: bool = False) -> int:
-        """Tokens of a seam beside the end that stays open."""
-        if p.count is None:
-            return 0
-        return p.count + self.transitions[p.head if front else p.tail]
-
-    def _whole(self, text: str) -> int:
-        return sum(map(self.transitions.__getitem__, self.units.findall(text)))
-
-    def count(self, text: str, chunk_chars: int = CHUNK_CHARS) -> int:
+        self.neighbours = Cache(lambda pair: merge_symbols(list("".join(pair)), self.merges) == [t for t in pair if t])
+        self._restart()
+
+    def _restart(self) -> None:
+        self.states: dict[tuple, State] = {}
+        self.start = State(self, (("", "", 0),))
+
+    def transition(self, starts: tuple, letter: str) -> tuple[State, int]:
+        """The state after one more letter, and the change in the count."""
+        *older, (_, last, _) = starts
+        joined = last if last[-1:] + letter in self.inner else ""
+        starts = (*older, ("", joined, 0))
+        for letters, before, since in starts:
+            token = letters + letter
+            if (not letters or token in self.pieces) and self.neighbours[before, token]:
+                change = (1 if token in self.pieces else len(letter.encode("utf-8"))) - since
+                break
+        # States share the strings of the vocabulary, which saves most of their memory.
+        grown = [(g, before, since + change) for s, before, since in starts if (g := self.growing.get(s + letter))]
+        key = (*grown, ("", self.pieces.get(token, token), 0))
+        if key not in self.states:
+            if len(self.states) >= MOST_STATES:
+                self._restart()
+            self.states[key] = State(self, key)
+        return self.states[key], change
+
+    def run(self, state: State, letters: str) -> tuple[State, int]:
+        """The state after ``letters`` and the tokens that they add."""
+        total = 0
+        for letter in letters:
+            state, change = state[letter]
+            total += change
+        return state, total
+
+    def state_map(self, chunk: str) -> StateMap:
+        """What a chunk does to any state."""
+        for at in range(1, len(chunk)):
+            if chunk[at - 1 : at + 1] not in self.inner:
+                state, count = self.run(self.start, chunk[at:])
+                return StateMap(chunk[:at], count, state)
+        return StateMap(chunk, 0, None)
+
+    def compose(self, a: StateMap, b: StateMap) -> StateMap:
+        """The map of two chunks in a row; associative, so a scan may pair chunks in any order."""
+        if a.exit is None:
+            seam = self.state_map(a.head + b.head)
+            return seam if b.exit is None else StateMap(seam.head, seam.count + b.count, b.exit)
+        state, count = self.run(a.exit, b.head)
+        return StateMap(a.head, a.count + count + b.count, state if b.exit is None else b.exit)
+
+    def count(self, text: str, chunk_letters: int = CHUNK_CHARS) -> int:
         """Tokens of a text; an empty text has none."""
         if not text:
             return 0
         text = SPACE + text.replace(" ", SPACE)
-        if len(text) <= chunk_chars:
-            return self._whole(text)
-        level = [self.passage(text[i : i + chunk_chars]) for i in range(0, len(text), chunk_chars)]
+        if len(text) <= chunk_letters:
+            return self.run(self.start, text)[1]
+        level = [self.state_map(text[i : i + chunk_letters]) for i in range(0, len(text), chunk_letters)]
         while len(level) > 1:
-            pairs = [self.join(a, b) for a, b in zip(level[::2], level[1::2], strict=False)]
+            pairs = [self.compose(a, b) for a, b in zip(level[::2], level[1::2], strict=False)]
             level = pairs + level[len(pairs) * 2 :]
-        (all_,) = level
-        return self._whole(all_.head) + (all_.count or 0) + self._whole(all_.tail)
+        return self.run(self.start, level[0].head)[1] + level[0].count
 
 
 _counters: dict[int, tuple[bytes, TokenCounter]] = {}
