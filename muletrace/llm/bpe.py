@@ -20,36 +20,39 @@ from muletrace.llm.batches import small
 #: Entries that one worker keeps per cache before it starts afresh, and the longest text that it keeps.
 CACHE_ENTRIES = 250_000
 CACHE_LENGTH = 48
-WORDS = regex.compile(r"\P{White_Space}+")
 
 
-def merge_symbols(symbols: list, merges: dict) -> list:
+def merge_symbols(symbols: list, ranks: dict, merged: list) -> list:
     """Merge neighbouring symbols, lowest rank first and leftmost among equals.
 
-    ``merges`` maps a pair of symbols to (rank, merged symbol).  The symbols form
-    a doubly linked list; a priority queue holds the possible merges.  An entry
-    whose symbols have changed since it was queued is stale and skipped.
+    ``ranks`` maps a pair of symbols to the rank of its merge, and ``merged`` has the
+    symbol that each rank makes.  The symbols form a doubly linked list; a priority
+    queue holds the possible merges, each as one number: its rank, then its place.
+    An entry whose symbols have changed since it was queued is stale and skipped.
     """
     n = len(symbols)
-    if n < 2:
+    rank_of = ranks.get
+    queue = [rank << 32 | i for i, pair in enumerate(zip(symbols, symbols[1:])) if (rank := rank_of(pair)) is not None]
+    if not queue:
         return symbols
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    queue = [(*found, i) for i in range(n - 1) if (found := merges.get((symbols[i], symbols[i + 1])))]
     heapq.heapify(queue)
     while queue:
-        rank, merged, i = heapq.heappop(queue)
+        entry = heapq.heappop(queue)
+        rank, i = entry >> 32, entry & 0xFFFFFFFF
         j = after[i]
-        if symbols[i] is None or j >= n or merges.get((symbols[i], symbols[j])) != (rank, merged):
+        if j >= n or rank_of((symbols[i], symbols[j])) != rank:
             continue
-        symbols[i], symbols[j] = merged, None
+        made = merged[rank]
+        symbols[i], symbols[j] = made, None
         k = after[i] = after[j]
         if k < n:
             before[k] = i
-            if found := merges.get((merged, symbols[k])):
-                heapq.heappush(queue, (*found, i))
+            if (rank := rank_of((made, symbols[k]))) is not None:
+                heapq.heappush(queue, rank << 32 | i)
         h = before[i]
-        if h >= 0 and (found := merges.get((symbols[h], merged))):
-            heapq.heappush(queue, (*found, h))
+        if h >= 0 and (rank := rank_of((symbols[h], made))) is not None:
+            heapq.heappush(queue, rank << 32 | h)
     return [s for s in symbols if s is not None]
 
 
@@ -99,6 +102,8 @@ NEWER_LETTERS = re.compile(
     "\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E"
     "\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
 )
+#: All letters that need a look at the two tables above.
+NEWER = re.compile("[" + "".join(map(chr, NEW_LOWER_CASE)) + NEWER_LETTERS.pattern[1:])
 
 
 class WordCodec:
@@ -115,32 +120,32 @@ class WordCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.suffix = model["end_of_word_suffix"]
         self.vocab = vocab
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(model["merges"])}
+        self.merged = [vocab[a + b] for a, b in model["merges"]]
         self.letters = byte_letters()
         steps = spec["pre_tokenizer"]["pretokenizers"]
         self.pattern = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.words = Cache(self._word)
-        self.chunks = Cache(self._chunk)
 
     def _word(self, word: str) -> bytes:
         letters = [self.letters[b] for b in word.encode("utf-8")]
         letters[-1] += self.suffix
-        return np.array(merge_symbols([self.vocab[x] for x in letters], self.merges), "<u4").tobytes()
+        return np.array(merge_symbols([self.vocab[x] for x in letters], self.ranks, self.merged), "<u4").tobytes()
 
-    def _chunk(self, chunk: str) -> bytes:
+    def _cut(self, text: str) -> list[str]:
+        """The words of a text; the pattern leaves out white space."""
+        if text.isascii():
+            return self.pattern.findall(text.lower())
         # Lower-casing goes by single characters, so a final sigma has no form of its own.
-        plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        if plain.isascii():
-            return b"".join(map(self.words.__getitem__, self.pattern.findall(plain)))
+        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if not NEWER.search(plain):
+            return self.pattern.findall(plain)
         plain = plain.translate(NEW_LOWER_CASE)
-        known = NEWER_LETTERS.sub("\ufffd", plain)
-        return b"".join(self.words[plain[m.start() : m.end()]] for m in self.pattern.finditer(known))
+        return [plain[m.start() : m.end()] for m in self.pattern.finditer(NEWER_LETTERS.sub("\ufffd", plain))]
 
     def _plain(self, text: str) -> bytes:
-        # str.split also cuts at the separators U+001C to U+001F, which are no white space here.
-        chunks = WORDS.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-        return b"".join(map(self.chunks.__getitem__, chunks))
+        return b"".join(map(self.words.__getitem__, self._cut(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -181,34 +186,24 @@ def _vocabulary(spark: SparkSession, path: str | None):
         return spark.sparkContext.broadcast(fh.read())
 
 
-def encoder(spark: SparkSession, path: str | None = None):
-    """A column function from text to token ids, packed as little-endian unsigned 32-bit integers.
+def coder(spark: SparkSession, path: str | None = None):
+    """A column function from text to its token ids, ``ids``, and the text that they decode to, ``decoded``.
 
-    A null text encodes as an empty one.  ``path`` names the vocabulary's JSON
-    file; by default it is ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
+    Ids are packed as little-endian unsigned 32-bit integers.  A null text encodes as
+    an empty one.  ``path`` names the vocabulary's JSON file; by default it is
+    ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.  One worker does both steps, so ids
+    do not travel between processes.
     """
     shared = _vocabulary(spark, path)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _build(WordCodec, shared)
+    @F.pandas_udf("ids binary, decoded string")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec, names = _build(WordCodec, shared), _build(TokenNames, shared)
         for texts in small(batches):
-            yield pd.Series([codec.encode(t or "") for t in texts], dtype=object)
+            ids = [codec.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [names.decode(i) for i in ids]}, dtype=object)
 
-    return encode
-
-
-def decoder(spark: SparkSession, path: str | None = None):
-    """A column function from packed token ids back to text; null ids decode as an empty text."""
-    shared = _vocabulary(spark, path)
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = _build(TokenNames, shared)
-        for ids in small(batches):
-            yield pd.Series([names.decode(i or b"") for i in ids], dtype=object)
-
-    return decode
+    return code
 
 
 def token_count(ids: Column) -> Column:
@@ -223,8 +218,8 @@ def encode_documents(docs: DataFrame, path: str | None = None, id_col: str = "do
     tokens and decode as an empty text.  Other columns are left out.
     """
     spark = docs.sparkSession
-    encoded = docs.select(F.col(id_col), encoder(spark, path)(F.col(text_col)).alias("ids"))
-    return encoded.select(id_col, "ids", token_count(F.col("ids")).alias("n_tokens"), decoder(spark, path)("ids").alias("decoded"))
+    coded = docs.select(F.col(id_col), coder(spark, path)(F.col(text_col)).alias("coded"))
+    return coded.select(id_col, "coded.ids", token_count(F.col("coded.ids")).alias("n_tokens"), "coded.decoded")
 
 
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -68,17 +68,19 @@ class TokenCounter:
     def __init__(self, model: bytes):
         spec = sentencepiece_model_pb2.ModelProto()
         spec.ParseFromString(model)
-        ranks = {p.piece: -p.score for p in spec.pieces if p.type in (NORMAL, USER_DEFINED, UNUSED)}
-        self.pieces = {p: p for p in ranks}
-        self.growing = {p[:i]: p[:i] for p in ranks for i in range(1, len(p))}
-        self.inner = {p[i : i + 2] for p in ranks for i in range(len(p) - 1)}
-        self.merges = {}
-        for piece, rank in ranks.items():
+        scores = {p.piece: p.score for p in spec.pieces if p.type in (NORMAL, USER_DEFINED, UNUSED)}
+        by_rank = sorted(scores, key=scores.get, reverse=True)
+        self.pieces = {p: p for p in by_rank}
+        self.growing = {p[:i]: p[:i] for p in by_rank for i in range(1, len(p))}
+        self.inner = {p[i : i + 2] for p in by_rank for i in range(len(p) - 1)}
+        ranks = {}
+        for rank, piece in enumerate(by_rank):
             for cut in range(1, len(piece)):
                 a, b = piece[:cut], piece[cut:]
-                if (a in ranks or cut == 1) and (b in ranks or len(b) == 1):
-                    self.merges[a, b] = rank, piece
-        self.neighbours = Cache(lambda pair: merge_symbols(list("".join(pair)), self.merges) == [t for t in pair if t])
+                if (a in scores or cut == 1) and (b in scores or len(b) == 1):
+                    ranks[a, b] = rank
+        #: Whether two tokens in a row are the encoding of their letters.
+        self.neighbours = Cache(lambda pair: merge_symbols(list("".join(pair)), ranks, by_rank) == [t for t in pair if t])
         self._restart()
 
     def _restart(self) -> None:
