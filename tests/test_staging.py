@@ -35,3 +35,9 @@ def test_results_follow_their_inputs(spark, tmp_path):
     with pytest.raises(OSError):
         sinks.stage_for([spark.read.parquet(one)], "total", fail)
     assert sinks.stage_for([spark.read.parquet(one)], "total", lambda: spark.range(1)).count() == 1
+
+
+def test_a_larger_table_gets_more_buckets(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("cast(id as string) account_id")
+    stored = sinks.stored_by(rows, "account_id", f"{tmp_path}/rows", least_buckets=20)
+    assert stored.count() == 1000 and len(stored.inputFiles()) == 20
