@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from muletrace.plans import jobs
+from muletrace.plans import features, jobs
 
 
 def _ledger(spark, folder) -> str:
@@ -31,3 +31,16 @@ def test_clean_ledger_gets_more_buckets_for_more_rows(spark, tmp_path):
     assert out.count() == 4000 and out.filter(F.col("latitude").isNull()).count() == 0
     homes = out.select("account_id", F.input_file_name().alias("file")).distinct()
     assert homes.count() == out.select("account_id").distinct().count()
+
+
+def test_counterparty_sketches_are_spread_over_more_tasks_for_more_rows(spark, tmp_path):
+    base = _ledger(spark, tmp_path)
+    spread = features.approx_counterparty_counts(spark, base, bucket_rows=200)
+    assert spread.rdd.getNumPartitions() >= 20
+    apart = features.approx_counterparty_counts(spark, base, busy_rows=1000, bucket_rows=200)
+    rows = sorted(map(tuple, spread.collect()))
+    assert rows == sorted(map(tuple, apart.collect()))
+    exact = features.valid(spark, base).groupBy("account_id").agg(F.count_distinct("counterparty_id")).collect()
+    found = {account: n for account, month, n in rows if month == "ALL"}
+    assert found.keys() == {account for account, _ in exact}
+    assert all(abs(found[account] - n) <= 0.1 * n for account, n in exact)
