@@ -49,3 +49,12 @@ def test_batches_replace_only_their_own_months(spark, base, tmp_path):
         assert changed == {r[0] for r in own.select("year_month").distinct().collect()}
         before = months
     assert rows_of(streamed) == rows_of(timeline.monthly_timeline(clean))
+
+
+def test_a_batch_does_not_move_the_whole_extension(spark):
+    ids = spark.range(1000).select(F.concat(F.lit("T"), "id").alias("transaction_id"), F.lit(1.0).alias("latitude"))
+    stored = ledger_streams.details_by_id(ids)
+    batch = spark.createDataFrame([("T5",), ("T5",), ("T999",), ("X",), (None,)], "transaction_id string")
+    found = ledger_streams.details_of(batch, stored)
+    assert sorted(r["transaction_id"] for r in found.collect()) == ["T5", "T999"]
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
