@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from muletrace.plans import modeling
 from muletrace.sources import sinks
 
 
@@ -41,3 +42,12 @@ def test_a_larger_table_gets_more_buckets(spark, tmp_path):
     rows = spark.range(1000).selectExpr("cast(id as string) account_id")
     stored = sinks.stored_by(rows, "account_id", f"{tmp_path}/rows", least_buckets=20)
     assert stored.count() == 1000 and len(stored.inputFiles()) == 20
+
+
+def test_training_and_scoring_share_one_model_table(spark, data_dir, monkeypatch):
+    built = []
+    monkeypatch.setattr(modeling, "master_table", lambda spark, base: spark.range(3))
+    monkeypatch.setattr(modeling.preparation, "recipe_a", lambda master: built.append(1) or master)
+    monkeypatch.setattr(modeling, "stage_for", lambda inputs, name, build: sinks.stage_for(inputs, f"shared_{name}", build))
+    assert [modeling.model_table_recipe_a(spark, f"{data_dir}/sf0.001").count() for _ in range(2)] == [3, 3]
+    assert built == [1]
