@@ -30,12 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from muletrace.operators import ledger, timeline
+from muletrace.plans.features import BUCKET_ROWS
 from muletrace.sources import files, pointers
-from muletrace.sources.sinks import shared_dir, write_parquet
+from muletrace.sources.sinks import new_work_path, shared_dir, stage, stored_by, write_parquet
 from muletrace.sources.tables import read_table
 
 ACCT = "account_id"
 GROUP = "account_group"
+#: Clean ledger columns that the timeline has no use for.
+NOT_IN_TIMELINE = ("txn_type", "part_txn_type", "atm_ch", "sub_type", "latitude", "longitude")
 
 
 def account_group(groups: int) -> F.Column:
@@ -112,6 +115,32 @@ def monthly_timeline_resume(spark: SparkSession, base: str, groups: int = 8) ->
 # ---------------------------------------------------------------- batch upsert
 
 
+#: Accounts are dealt into this many cells by hash, to pick out ledger rows without a shuffle.
+CELLS = 65_536
+
+
+def near_touched(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of all accounts in ``touched``, and of the few others that share a cell with one.
+
+    However many accounts are touched, only the numbers of their cells are sent to the tasks, and the rows stay where they are.
+    """
+    cell = account_group(CELLS)
+    cells = touched.select(cell.alias("_cell")).distinct()
+    return rows.withColumn("_cell", cell).join(F.broadcast(cells), "_cell", "left_semi").drop("_cell")
+
+
+def ledger_by_month(tx: DataFrame, details: DataFrame) -> DataFrame:
+    """The clean ledger with its ``batch_no``, joined to the extension once and stored by account and month."""
+    spark = tx.sparkSession
+    rows = ledger.clean_ledger(tx, details, keep_batch=True).drop(*NOT_IN_TIMELINE)
+    return stored_by(rows, timeline.KEY, new_work_path(spark, "ledger_by_month"), -(-tx.count() // BUCKET_ROWS))
+
+
+def timeline_of(rows: DataFrame) -> DataFrame:
+    """The timeline of rows stored by account and month: only finished months are shuffled, to compare neighbours."""
+    return timeline.linked_months(timeline.separate_months(rows))
+
+
 def recompute_touched(history: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """Timeline rows of accounts touched by ``batch_rows``, from their earliest new month on.
 
@@ -120,8 +149,7 @@ def recompute_touched(history: DataFrame, batch_rows: DataFrame) -> DataFrame:
     and IP comparisons need the previous row, which may lie in an older month.
     """
     first_new = batch_rows.groupBy(ACCT).agg(F.min("year_month").alias("_from"))
-    rows = history.join(first_new.select(ACCT), ACCT, "left_semi")
-    tl = timeline.monthly_timeline(rows, sort=False)
+    tl = timeline_of(near_touched(history, first_new))
     return tl.join(first_new, ACCT).filter(F.col("year_month") >= F.col("_from")).drop("_from")
 
 
@@ -188,8 +216,10 @@ def timeline_batch_upsert(spark: SparkSession, base: str, batch: int | None = No
         pointers.publish(spark, home, json.dumps(versions))
         return version
 
+    history = None
     if not usable:
-        root, schema = _write_groups(timeline.monthly_timeline(clean_ledger(spark, base, batch - 1), sort=False), home, groups)
+        history = ledger_by_month(tx.filter(F.col("batch_no") <= batch), details)
+        root, schema = _write_groups(timeline_of(history.filter(F.col("batch_no") < batch)), home, groups)
         usable = [publish(batch - 1, {str(g): root for g in range(groups)}, schema)]
     version = max(usable, key=lambda v: (v["last"], len(v["details"])))
     late = [int(b) for b in detail_marks if b not in version["details"]]
@@ -198,9 +228,13 @@ def timeline_batch_upsert(spark: SparkSession, base: str, batch: int | None = No
         if late:
             ids = details.filter(F.col("batch_no").isin(late)).select("transaction_id")
             new = new.unionByName(tx.filter(F.col("batch_no") <= version["last"]).join(ids, "transaction_id", "left_semi"))
-        new_rows = ledger.clean_ledger(new, details)
+        # Which months are touched is known without the extension.
+        new_rows = ledger.clean_ledger(new, None).select(*timeline.KEY).distinct()
+        new_rows = stage(new_rows, "touched_months", new_work_path(spark, "touched_months"))
+        if history is None:
+            history = ledger_by_month(near_touched(tx.filter(F.col("batch_no") <= batch), new_rows), details)
         touched = [r[GROUP] for r in new_rows.select(account_group(groups).alias(GROUP)).distinct().collect()]
         stored = _stored(spark, version).filter(F.col(GROUP).isin(touched)).drop(GROUP)
-        root, schema = _write_groups(upsert_batch(stored, clean_ledger(spark, base, batch), new_rows), home, groups)
+        root, schema = _write_groups(upsert_batch(stored, history, new_rows), home, groups)
         version = publish(batch, version["groups"] | {str(g): root for g in touched}, schema)
     return _stored(spark, version).select(*timeline.TIMELINE_COLUMNS).orderBy(*timeline.KEY)
